@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import funnel
+from clinicflow.plans import appointments, cleansing, funnel, replies, sinks
 from clinicflow.sources.tables import load_tables
 
 AS_OF = dt.date(2024, 1, 19)
@@ -60,3 +60,72 @@ def active_sites(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -
 
 def dashboard_charts(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -> DataFrame:
     return funnel.dashboard_charts(load_tables(spark, root), as_of, **kw)
+
+
+# Cleansing -------------------------------------------------------------------
+
+def decode_legacy_text(spark: SparkSession, root: str) -> DataFrame:
+    return cleansing.decoded_appointments(load_tables(spark, root))
+
+
+def normalize_phones(spark: SparkSession, root: str) -> DataFrame:
+    return cleansing.normalize_phones(load_tables(spark, root))
+
+
+def clean_patient_names(spark: SparkSession, root: str) -> DataFrame:
+    return cleansing.clean_patient_names(load_tables(spark, root))
+
+
+def split_site_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return cleansing.split_site_addresses(load_tables(spark, root))
+
+
+def label_statuses(spark: SparkSession, root: str) -> DataFrame:
+    return cleansing.label_statuses(load_tables(spark, root))
+
+
+def add_calendar_columns(spark: SparkSession, root: str) -> DataFrame:
+    return cleansing.add_calendar_columns(load_tables(spark, root))
+
+
+def parse_replies(spark: SparkSession, root: str) -> DataFrame:
+    return replies.parse_replies(load_tables(spark, root))
+
+
+def classify_replies(spark: SparkSession, root: str) -> DataFrame:
+    return replies.classify_replies(load_tables(spark, root))
+
+
+# Appointment listings -------------------------------------------------------
+
+def list_appointments(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    return appointments.list_appointments(load_tables(spark, root), start, end)
+
+
+def appointment_details(spark: SparkSession, root: str) -> DataFrame:
+    """Details for every appointment code named by a patient-action request."""
+    return appointments.appointment_details(load_tables(spark, root))
+
+
+def list_confirmations(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -> DataFrame:
+    return appointments.list_confirmations(load_tables(spark, root), as_of, **kw)
+
+
+def search_appointments(spark: SparkSession, root: str, as_of: dt.date = AS_OF, term: str = appointments.SEARCH_TERM, **kw) -> DataFrame:
+    return appointments.search_appointments(load_tables(spark, root), as_of, term, **kw)
+
+
+def validated_confirmations(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -> DataFrame:
+    return appointments.validated_confirmations(load_tables(spark, root), as_of, **kw)
+
+
+def page_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -> DataFrame:
+    return appointments.page_summary(load_tables(spark, root), as_of, **kw)
+
+
+def confirmations_export(spark: SparkSession, root: str, as_of: dt.date = AS_OF, out: str | None = None, **kw) -> DataFrame:
+    """The unpaged confirmation list; with ``out``, written as JSON by date and read back."""
+    df = appointments.confirmations_export(load_tables(spark, root), as_of, **kw)
+    if out is None:
+        return df
+    return sinks.export_json(df, out, partition_by=["data"])

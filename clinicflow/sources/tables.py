@@ -119,6 +119,10 @@ class Tables:
         """The table as stored, with no casting."""
         return self.spark.read.parquet(self.path(name))
 
+    def undecoded(self, name: str) -> DataFrame:
+        """The typed table with legacy text left as Windows-1252 bytes."""
+        return typed(self.raw(name), name, decode=False)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = typed(self.raw(name), name, self.decode)

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import appointments, cleansing, funnel, replies, sinks
+from clinicflow.plans import appointments, catalog, cleansing, funnel, replies, sinks
 from clinicflow.sources.tables import load_tables
 
 AS_OF = dt.date(2024, 1, 19)
@@ -129,3 +129,41 @@ def confirmations_export(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     if out is None:
         return df
     return sinks.export_json(df, out, partition_by=["data"])
+
+
+# Catalogs ---------------------------------------------------------------------
+
+def list_doctors(spark: SparkSession, root: str, page: int | None = None, size: int | None = None) -> DataFrame:
+    return catalog.list_doctors(load_tables(spark, root), page, size)
+
+
+def list_insurers(spark: SparkSession, root: str, page: int | None = None, size: int | None = None) -> DataFrame:
+    return catalog.list_insurers(load_tables(spark, root), page, size)
+
+
+def list_specialties(spark: SparkSession, root: str, page: int | None = None, size: int | None = None) -> DataFrame:
+    return catalog.list_specialties(load_tables(spark, root), page, size)
+
+
+def list_sites(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.list_sites(load_tables(spark, root))
+
+
+def search_doctors(spark: SparkSession, root: str, term: str = catalog.DOCTOR_TERM, **kw) -> DataFrame:
+    return catalog.search_doctors(load_tables(spark, root), term, **kw)
+
+
+def search_insurers(spark: SparkSession, root: str, term: str = catalog.INSURER_TERM, **kw) -> DataFrame:
+    return catalog.search_insurers(load_tables(spark, root), term, **kw)
+
+
+def search_specialties(spark: SparkSession, root: str, term: str = catalog.SPECIALTY_TERM, **kw) -> DataFrame:
+    return catalog.search_specialties(load_tables(spark, root), term, **kw)
+
+
+def specialties_by_insurer(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.specialties_by_insurer(load_tables(spark, root))
+
+
+def doctors_by_insurer_specialty(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.doctors_by_insurer_specialty(load_tables(spark, root))

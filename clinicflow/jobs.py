@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import appointments, catalog, cleansing, funnel, replies, sinks
+from clinicflow.plans import appointments, availability, catalog, cleansing, funnel, replies, sinks
 from clinicflow.sources.tables import load_tables
 
 AS_OF = dt.date(2024, 1, 19)
@@ -167,3 +167,13 @@ def specialties_by_insurer(spark: SparkSession, root: str) -> DataFrame:
 
 def doctors_by_insurer_specialty(spark: SparkSession, root: str) -> DataFrame:
     return catalog.doctors_by_insurer_specialty(load_tables(spark, root))
+
+
+# Availability -----------------------------------------------------------------
+
+def occupied_slots(spark: SparkSession, root: str, site: int | None = None) -> DataFrame:
+    return availability.occupied_slots(load_tables(spark, root), site)
+
+
+def free_slots_horizon(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = availability.HORIZON_DAYS, **kw) -> DataFrame:
+    return availability.free_slots_horizon(load_tables(spark, root), as_of, days, **kw)

@@ -43,14 +43,16 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        if v and isinstance(v[0], tuple) and len(v[0]) == 2 and isinstance(v[0][0], str):
+        if v and isinstance(v[0], tuple) and not hasattr(v[0], "asDict") and len(v[0]) == 2 and isinstance(v[0][0], str):
             return tuple(sorted((k, norm(x)) for k, x in v))
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, bytes):
         return v
     return v

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import appointments, availability, catalog, cleansing, funnel, replies, sinks
+from clinicflow.plans import appointments, availability, campaigns, catalog, cleansing, funnel, replies, sinks
 from clinicflow.sources.tables import load_tables
 
 AS_OF = dt.date(2024, 1, 19)
@@ -177,3 +177,55 @@ def occupied_slots(spark: SparkSession, root: str, site: int | None = None) -> D
 
 def free_slots_horizon(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = availability.HORIZON_DAYS, **kw) -> DataFrame:
     return availability.free_slots_horizon(load_tables(spark, root), as_of, days, **kw)
+
+
+# Campaigns --------------------------------------------------------------------
+
+def _runs(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
+    return campaigns.run_dates(spark, first, last)
+
+
+def reminder_audience(spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN) -> DataFrame:
+    return campaigns.reminder_audience(load_tables(spark, root), _runs(spark, first, last))
+
+
+def holiday_reminder_audience(
+    spark: SparkSession, root: str, start: dt.date = AS_OF, end: dt.date = AS_OF + dt.timedelta(days=7)
+) -> DataFrame:
+    return campaigns.holiday_reminder_audience(load_tables(spark, root), start, end)
+
+
+def reminder_messages(spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN) -> DataFrame:
+    t = load_tables(spark, root)
+    return campaigns.reminder_messages(campaigns.reminder_audience(t, _runs(spark, first, last)))
+
+
+def route_templates(spark: SparkSession, root: str, as_of: dt.date = AS_OF, clinic_name: str = campaigns.CLINIC_NAME) -> DataFrame:
+    return campaigns.route_templates(load_tables(spark, root), as_of, clinic_name)
+
+
+def survey_audience(spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN) -> DataFrame:
+    return campaigns.survey_audience(load_tables(spark, root), _runs(spark, first, last))
+
+
+def survey_messages(spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN) -> DataFrame:
+    t = load_tables(spark, root)
+    return campaigns.survey_messages(campaigns.survey_audience(t, _runs(spark, first, last)))
+
+
+def campaign_summary(spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN) -> DataFrame:
+    return campaigns.campaign_summary(load_tables(spark, root), _runs(spark, first, last))
+
+
+def daily_reminder_run(
+    spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN,
+    template: str = campaigns.REMINDER_TEMPLATE,
+) -> DataFrame:
+    return campaigns.daily_reminder_run(load_tables(spark, root), _runs(spark, first, last), template)
+
+
+def daily_survey_run(
+    spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN,
+    template: str = campaigns.SURVEY_TEMPLATE,
+) -> DataFrame:
+    return campaigns.daily_survey_run(load_tables(spark, root), _runs(spark, first, last), template)

@@ -38,9 +38,10 @@ def with_names(t: Tables, df: DataFrame) -> DataFrame:
     return df.join(med, "mar_medico", "left").join(loc, "mar_local", "left").join(esp, "mar_esp", "left")
 
 
-def appointment_rows(df: DataFrame) -> DataFrame:
+def appointment_rows(df: DataFrame, *extra: str) -> DataFrame:
     """The appointment columns of a listing, before the names are joined."""
     return df.select(
+        *extra,
         "mar_codigo", "mar_medico", "mar_data", "mar_ligou", "mar_cadastro",
         F.substring("mar_hora", 1, 5).alias("mar_hora"),
         F.trim("mar_nome").alias("nome_paciente"),

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import appointments, availability, campaigns, catalog, cleansing, funnel, replies, sinks
+from clinicflow.plans import appointments, availability, campaigns, catalog, cleansing, funnel, replies, sinks, transitions
 from clinicflow.sources.tables import load_tables
 
 AS_OF = dt.date(2024, 1, 19)
@@ -229,3 +229,25 @@ def daily_survey_run(
     template: str = campaigns.SURVEY_TEMPLATE,
 ) -> DataFrame:
     return campaigns.daily_survey_run(load_tables(spark, root), _runs(spark, first, last), template)
+
+
+# State changes ------------------------------------------------------------------
+
+def parse_action_requests(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Screened patient-action requests; with ``quarantine_path`` the rejects are also kept there."""
+    df = transitions.parse_action_requests(load_tables(spark, root))
+    if quarantine_path is not None:
+        transitions.quarantine(df.where(df["reject_reason"].isNotNull()), quarantine_path)
+    return df
+
+
+def apply_patient_actions(spark: SparkSession, root: str) -> DataFrame:
+    return transitions.apply_patient_actions(load_tables(spark, root))
+
+
+def reset_status(spark: SparkSession, root: str) -> DataFrame:
+    return transitions.reset_status(load_tables(spark, root))
+
+
+def cancel_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return transitions.cancel_bookings(load_tables(spark, root))

@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import appointments, availability, campaigns, catalog, cleansing, funnel, replies, sinks, transitions
+from clinicflow.plans import appointments, availability, campaigns, catalog, cleansing, funnel, replies, sinks, snapshot, transitions
+from clinicflow.session import checkpoint_dir
+from clinicflow.sources import snapshots
 from clinicflow.sources.tables import load_tables
 
 AS_OF = dt.date(2024, 1, 19)
@@ -251,3 +253,20 @@ def reset_status(spark: SparkSession, root: str) -> DataFrame:
 
 def cancel_bookings(spark: SparkSession, root: str) -> DataFrame:
     return transitions.cancel_bookings(load_tables(spark, root))
+
+
+def ingest_snapshot(spark: SparkSession, root: str, out: str | None = None, version: int | None = None) -> DataFrame:
+    """Publish a typed, decoded snapshot of every table and report the row counts.
+
+    Without ``out``, the snapshot goes under the session's shared checkpoint
+    folder when one is set; with neither, the report is computed without
+    writing.
+    """
+    t = load_tables(spark, root)
+    target = out or (f"{checkpoint_dir(spark).rstrip('/')}/clinicflow-snapshots" if checkpoint_dir(spark) else None)
+    if target is None:
+        return snapshot.ingest_report(t)
+    if version is None:
+        latest = snapshots.latest_version(spark, target)
+        version = 1 if latest is None else latest + 1
+    return snapshot.ingest_snapshot(t, target, version)

@@ -192,3 +192,48 @@ def publish_bookings(t: Tables, outcomes: DataFrame, root: str, version: int) ->
     """Write the new bookings and slots as one snapshot version."""
     new_bookings, new_slots = bookings_after(t, outcomes)
     snapshots.publish(root, version, {"agendamento": new_bookings, "horarios": new_slots})
+
+
+# Reference SQL (DuckDB).
+_ACTION_REQUESTS = """
+WITH r AS (SELECT DISTINCT seq, received_at, rota, corpo FROM requisicoes WHERE rota IN ({routes})),
+p AS (SELECT seq, received_at, rota,
+             CASE WHEN coalesce(json_valid(corpo), false) AND json_type(corpo) = 'OBJECT' THEN corpo ->> 'codigo' END AS c
+      FROM r)
+SELECT seq, received_at, rota,
+       CASE WHEN regexp_matches(trim(c, ' '), '^-?[0-9]{{1,18}}$') THEN CAST(trim(c, ' ') AS BIGINT) END AS codigo
+FROM p
+"""
+
+PARSE_ACTION_REQUESTS_SQL = f"""
+WITH a AS ({_ACTION_REQUESTS.format(routes="'/api/confirmar', '/api/cancelar', '/api/reagendar'")})
+SELECT seq, codigo, split_part(rota, '/', 3) AS action,
+       CASE WHEN codigo IS NULL OR codigo = 0 THEN 'missing_code'
+            WHEN NOT EXISTS (SELECT 1 FROM marcacao m WHERE m.mar_codigo = a.codigo) THEN 'unknown_code' END AS reject_reason
+FROM a
+"""
+
+RESET_STATUS_SQL = f"""
+WITH a AS ({_ACTION_REQUESTS.format(routes="'/api/dashboard/reset-status'")}),
+s AS (SELECT a.seq, a.codigo,
+             CASE WHEN a.codigo IS NULL OR a.codigo = 0 THEN 'missing_code'
+                  WHEN m.mar_codigo IS NULL THEN 'unknown_code' ELSE 'reset' END AS outcome,
+             m.mar_ligou AS snap
+      FROM a LEFT JOIN marcacao m ON m.mar_codigo = a.codigo AND a.codigo <> 0)
+SELECT seq, codigo, outcome,
+       CASE WHEN outcome = 'reset' THEN
+            CASE WHEN row_number() OVER (PARTITION BY codigo, outcome ORDER BY seq) = 1 THEN snap ELSE 40 END END AS status_before,
+       CASE WHEN outcome = 'reset' THEN 40 END AS status_after
+FROM s
+"""
+
+CANCEL_BOOKINGS_SQL = """
+WITH r AS (SELECT DISTINCT seq, corpo FROM requisicoes WHERE rota = '/api/cancelar-agendamento'),
+p AS (SELECT seq, CASE WHEN coalesce(json_valid(corpo), false) AND json_type(corpo) = 'OBJECT' THEN corpo ->> 'id' END AS c FROM r),
+k AS (SELECT seq, CASE WHEN regexp_matches(trim(c, ' '), '^-?[0-9]{1,18}$') THEN CAST(trim(c, ' ') AS BIGINT) END AS booking_id FROM p)
+SELECT k.seq, k.booking_id,
+       CASE WHEN k.booking_id IS NULL THEN 'missing_id' WHEN b.id IS NULL THEN 'unknown_id' ELSE 'cancelled' END AS outcome,
+       CASE WHEN k.booking_id IS NOT NULL AND b.id IS NOT NULL THEN h.id IS NOT NULL END AS slot_freed
+FROM k LEFT JOIN agendamento b ON b.id = k.booking_id
+LEFT JOIN horarios h ON h.id = b.horario_id
+"""

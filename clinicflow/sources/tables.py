@@ -133,6 +133,14 @@ class Tables:
             return self[name]
         raise AttributeError(name)
 
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """A copy of the bundle in which ``name`` is replaced by ``df`` (already typed)."""
+        other = Tables(self.spark, self.root, self.suffix, self.decode)
+        other._cache = dict(self._cache)
+        other._small = dict(self._small)
+        other._cache[name] = df
+        return other
+
     def is_small(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
         """Whether the table has at most ``max_rows`` rows (a bounded count, run once)."""
         key = f"{name}:{max_rows}"

@@ -270,3 +270,7 @@ def ingest_snapshot(spark: SparkSession, root: str, out: str | None = None, vers
         latest = snapshots.latest_version(spark, target)
         version = 1 if latest is None else latest + 1
     return snapshot.ingest_snapshot(t, target, version)
+
+
+def apply_message_replies(spark: SparkSession, root: str) -> DataFrame:
+    return replies.apply_message_replies(load_tables(spark, root))

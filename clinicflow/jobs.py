@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import appointments, availability, campaigns, catalog, cleansing, funnel, replies, sinks, snapshot, transitions
+from clinicflow.plans import appointments, availability, campaigns, catalog, cleansing, funnel, messages, replies, sinks, snapshot, transitions
 from clinicflow.session import checkpoint_dir
 from clinicflow.sources import snapshots
 from clinicflow.sources.tables import load_tables
@@ -274,3 +274,7 @@ def ingest_snapshot(spark: SparkSession, root: str, out: str | None = None, vers
 
 def apply_message_replies(spark: SparkSession, root: str) -> DataFrame:
     return replies.apply_message_replies(load_tables(spark, root))
+
+
+def confirmation_messages(spark: SparkSession, root: str) -> DataFrame:
+    return messages.confirmation_messages(load_tables(spark, root))

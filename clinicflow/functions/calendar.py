@@ -19,7 +19,7 @@ WEEKDAYS = [
 
 def weekday_name(date: Column, lower: bool = False) -> Column:
     names = [w.lower() for w in WEEKDAYS] if lower else WEEKDAYS
-    return F.element_at(F.array(*[F.lit(n) for n in names]), F.dayofweek(date))
+    return F.when(date.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), F.dayofweek(date)))
 
 
 def iso_date(date: Column) -> Column:

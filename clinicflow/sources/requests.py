@@ -24,8 +24,14 @@ BOOKING_BODY = "id string, motivo string"
 
 
 def once_per_seq(requests: DataFrame) -> DataFrame:
-    """One row per arrival number; repeated log lines are identical copies."""
-    return requests.dropDuplicates(["seq"])
+    """One row per arrival number.
+
+    A request logged twice is an identical copy, so a plain ``distinct``
+    suffices; it plans as a hash aggregate on the row (with map-side
+    de-duplication), where keeping the first row per ``seq`` would need a
+    sort-based aggregate over the text bodies.
+    """
+    return requests.distinct()
 
 
 def is_json_object(body: Column) -> Column:

@@ -45,7 +45,7 @@ def dimension_filters(df: DataFrame, specialty=None, doctor=None, site=None) ->
     return df
 
 
-def _validated_by_key(rows: DataFrame, evidence: DataFrame, start: dt.date, end: dt.date, group: list[str]) -> DataFrame:
+def _validated_by_key(rows: DataFrame, evidence: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per (code, date) counts of ``rows`` plus whether evidence of a send exists.
 
     ``evidence`` is any table with ``mar_codigo``, ``mar_data`` and
@@ -53,10 +53,9 @@ def _validated_by_key(rows: DataFrame, evidence: DataFrame, start: dt.date, end:
     inside the range can match, so it is filtered before the shuffle.
     """
     s = F.col("mar_ligou")
-    facts = rows.select(*group, "mar_codigo", "mar_data", "mar_ligou", F.lit(True).alias("is_fact"))
+    facts = rows.select("mar_codigo", "mar_data", "mar_ligou", F.lit(True).alias("is_fact"))
     proof = in_range(evidence, start, end).where(s == st.SENT)
     proof = proof.select(
-        *[F.lit(None).alias(g) for g in group if g not in ("mar_codigo", "mar_data")],
         "mar_codigo", "mar_data", F.lit(None).cast("int").alias("mar_ligou"), F.lit(False).alias("is_fact"),
     )
     u = facts.unionByName(proof)
@@ -93,7 +92,7 @@ def funnel_metrics(
     m = t.marcacao.select("mar_codigo", "mar_data", "mar_ligou", "mar_esp", "mar_medico", "mar_local")
     rows = dimension_filters(in_range(m, start, end), specialty, doctor, site)
     ev = evidence if evidence is not None else t.marcacao
-    keyed = _validated_by_key(rows, ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end, [])
+    keyed = _validated_by_key(rows, ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end)
     agg = keyed.agg(
         F.coalesce(F.sum("total"), F.lit(0)).alias("total_agendamentos"),
         F.coalesce(F.sum("sent"), F.lit(0)).alias("mensagens_enviadas"),
@@ -138,7 +137,7 @@ def daily_stats(t: Tables, as_of: dt.date, end: dt.date | None = None, evidence:
     end = end or as_of
     rows = in_range(t.marcacao.select("mar_codigo", "mar_data", "mar_ligou"), start, end)
     ev = evidence if evidence is not None else t.marcacao
-    keyed = _validated_by_key(rows, ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end, [])
+    keyed = _validated_by_key(rows, ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end)
     per_day = keyed.where(F.col("total") > 0).groupBy("mar_data").agg(
         F.sum("total").cast("long").alias("total"),
         F.sum("sent").cast("long").alias("enviadas"),

@@ -65,6 +65,10 @@ DIMENSIONS = ["medico", "especialidade", "convenio", "unidade", "servicos_medico
 # A dimension is broadcast only when a bounded count proves it has at most this many rows.
 BROADCAST_MAX_ROWS = 200_000
 
+# Bounded-count results per set of input files, so repeated jobs over the same
+# files do not recount their dimensions.
+_SMALL_BY_FILES: dict[tuple, bool] = {}
+
 
 def legacy_text_columns(name: str) -> list[str]:
     return [f.name for f in SCHEMAS[name].fields if isinstance(f.dataType, T.BinaryType)]
@@ -145,7 +149,14 @@ class Tables:
         """Whether the table has at most ``max_rows`` rows (a bounded count, run once)."""
         key = f"{name}:{max_rows}"
         if key not in self._small:
-            self._small[key] = self[name].limit(max_rows + 1).count() <= max_rows
+            df = self[name]
+            files = (tuple(sorted(df.inputFiles())), max_rows)
+            if files[0] and files in _SMALL_BY_FILES:
+                self._small[key] = _SMALL_BY_FILES[files]
+            else:
+                self._small[key] = df.limit(max_rows + 1).count() <= max_rows
+                if files[0]:
+                    _SMALL_BY_FILES[files] = self._small[key]
         return self._small[key]
 
     def dim(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import appointments, availability, campaigns, catalog, cleansing, funnel, messages, replies, sinks, snapshot, transitions
+from clinicflow.plans import (
+    appointments, availability, campaigns, catalog, cleansing, funnel, messages, replies, reports, sinks, snapshot, transitions,
+)
 from clinicflow.session import checkpoint_dir
 from clinicflow.sources import snapshots
 from clinicflow.sources.tables import load_tables
@@ -278,3 +280,15 @@ def apply_message_replies(spark: SparkSession, root: str) -> DataFrame:
 
 def confirmation_messages(spark: SparkSession, root: str) -> DataFrame:
     return messages.confirmation_messages(load_tables(spark, root))
+
+
+# Nested reports -------------------------------------------------------------------
+
+def dashboard_metrics_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -> DataFrame:
+    """The dashboard's metrics as one nested row (period, funnel, per-day rows)."""
+    return reports.dashboard_metrics_report(load_tables(spark, root), as_of, **kw)
+
+
+def confirmations_page_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -> DataFrame:
+    """One page of the confirmation list with its counters, as one nested row."""
+    return reports.confirmations_page_report(load_tables(spark, root), as_of, **kw)

@@ -22,6 +22,7 @@ appointment table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,7 +59,7 @@ def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str,
     try:
         earlier = spark.read.parquet(outcomes_path).where(F.col("batch_id") < batch_id).select("seq")
         reqs = reqs.join(earlier, "seq", "left_anti")
-    except Exception:
+    except AnalysisException:
         pass
     outcomes = transitions.replay_requests(t, reqs).withColumn("batch_id", F.lit(batch_id).cast("long"))
     (

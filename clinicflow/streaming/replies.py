@@ -13,6 +13,7 @@ idempotent, and the streaming checkpoint makes a restart resume exactly.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,7 +51,7 @@ def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str,
     try:
         earlier = spark.read.parquet(outcomes_path).where(F.col("batch_id") < batch_id).select("seq")
         labelled = labelled.join(earlier, "seq", "left_anti")
-    except Exception:
+    except AnalysisException:
         pass
     outcomes, state = replies.apply_replies(appts, labelled)
     # Cut the lineage at a written table before deriving the next version from it.

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.plans import (
-    appointments, availability, campaigns, catalog, cleansing, funnel, messages, replies, reports, sinks, snapshot, transitions,
+    appointments, attendance, availability, campaigns, catalog, cleansing, funnel, messages, patients, replies, reports, sinks, snapshot, transitions,
 )
 from clinicflow.session import checkpoint_dir
 from clinicflow.sources import snapshots
@@ -183,6 +183,11 @@ def free_slots_horizon(spark: SparkSession, root: str, as_of: dt.date = AS_OF, d
     return availability.free_slots_horizon(load_tables(spark, root), as_of, days, **kw)
 
 
+def slot_utilisation(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -> DataFrame:
+    """Booked share of the generated slots per doctor and site, over the 30 days up to ``as_of`` by default."""
+    return availability.slot_utilisation(load_tables(spark, root), as_of, **kw)
+
+
 # Campaigns --------------------------------------------------------------------
 
 def _runs(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
@@ -292,3 +297,20 @@ def dashboard_metrics_report(spark: SparkSession, root: str, as_of: dt.date = AS
 def confirmations_page_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -> DataFrame:
     """One page of the confirmation list with its counters, as one nested row."""
     return reports.confirmations_page_report(load_tables(spark, root), as_of, **kw)
+
+
+# Attendance and patient records ---------------------------------------------------
+
+def no_show_rates(spark: SparkSession, root: str, **kw) -> DataFrame:
+    """Attended and missed visits per week, doctor and specialty, over the whole visit table by default."""
+    return attendance.no_show_rates(load_tables(spark, root), **kw)
+
+
+def frequent_no_shows(spark: SparkSession, root: str, min_missed: int = 2, **kw) -> DataFrame:
+    """Patients with at least ``min_missed`` missed visits, with name and phone for a follow-up."""
+    return attendance.frequent_no_shows(load_tables(spark, root), min_missed, **kw)
+
+
+def duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Patient codes sharing a cleaned CPF or document, or a normalised name, with another code."""
+    return patients.duplicate_patients(load_tables(spark, root))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.calendar import hhmm, minutes_of_day, weekday_name
+from clinicflow.functions.rates import percent_1dp
+from clinicflow.plans import sqltext as sq
 from clinicflow.sources.tables import Tables
 
 DEFAULT_STEP = 15
@@ -123,6 +125,42 @@ def free_slots_horizon(
     ).orderBy("medico_id", "data")
 
 
+UTILISATION_LOOKBACK_DAYS = 30
+
+
+def slot_utilisation(
+    t: Tables, as_of: dt.date, start: dt.date | None = None, end: dt.date | None = None, site: int | None = None
+) -> DataFrame:
+    """Booked share of the generated slots per doctor and site over an inclusive date range.
+
+    The range defaults to the 30 days before ``as_of`` through ``as_of``. A
+    slot is generated exactly as the free-slot list generates it (repeated or
+    overlapping blocks give repeated slots) and is booked when the doctor has
+    an appointment at that date and time, in any status, so ``livres`` equals
+    the number of free-slot rows for the same days. The date spine holds one
+    row per day of the range and is broadcast; the booked times are the
+    doctor-day pairs' distinct appointment times, joined on (doctor, date,
+    time), one row per key, so no slot is counted twice.
+    """
+    start = start or as_of - dt.timedelta(days=UTILISATION_LOOKBACK_DAYS)
+    end = end or as_of
+    spine = date_spine(t.spark, start, (end - start).days + 1)
+    block_days = _blocks(t, site).join(F.broadcast(spine), "weekday", "inner")
+    slots = block_days.select(
+        "medico_id", "data", "local", F.explode(_slot_minutes()).alias("minute")
+    ).withColumn("hora", hhmm(F.col("minute")))
+    taken = occupied_slots(t, site, block_days.select("medico_id", "data").distinct()).select(
+        F.col("mar_medico").alias("medico_id"), F.col("mar_data").alias("data"), "hora", F.lit(True).alias("_booked")
+    )
+    per = slots.join(taken, ["medico_id", "data", "hora"], "left").groupBy("medico_id", "local").agg(
+        F.count(F.lit(1)).alias("horarios"), F.count_if(F.col("_booked")).alias("ocupados")
+    )
+    return per.select(
+        "medico_id", "local", "horarios", "ocupados", (F.col("horarios") - F.col("ocupados")).alias("livres"),
+        percent_1dp(F.col("ocupados"), F.col("horarios")).alias("taxa_ocupacao"),
+    )
+
+
 # Reference SQL (DuckDB).
 OCCUPIED_SLOTS_SQL = """
 SELECT DISTINCT mar_medico, mar_data, coalesce(substr(rtrim(mar_hora, ' '), 1, 5), '') AS hora
@@ -165,3 +203,18 @@ fr AS ({free_sql(f"SELECT b.*, dw.data FROM ({blocks_sql()}) b JOIN dw ON dw.wee
 SELECT medico_id, data, list({{'hora': hora, 'local': local}} ORDER BY start_min, minute, local, hora) AS slots
 FROM fr GROUP BY medico_id, data ORDER BY medico_id, data
 """
+
+SLOT_UTILISATION_SQL = f"""
+WITH d AS (SELECT CAST(DATE '2023-12-20' + CAST(i AS INT) AS DATE) AS data FROM range(31) t(i)),
+dw AS (SELECT data, {sq.weekday_sql("data")} AS weekday FROM d),
+bd AS (SELECT b.*, dw.data FROM ({blocks_sql()}) b JOIN dw ON dw.weekday = b.weekday),
+s AS (SELECT medico_id, data, local, unnest(CASE WHEN step > 0 AND start_min + step <= end_min
+            THEN generate_series(start_min, end_min - step, step) ELSE [] END) AS minute FROM bd),
+f AS (SELECT *, lpad(CAST(minute // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(minute % 60 AS VARCHAR), 2, '0') AS hora FROM s),
+k AS (SELECT f.medico_id, f.local, EXISTS (
+        SELECT 1 FROM marcacao m WHERE m.mar_medico = f.medico_id AND m.mar_data = f.data
+        AND coalesce(substr(rtrim(m.mar_hora, ' '), 1, 5), '') = f.hora) AS booked FROM f)
+SELECT medico_id, local, count(*) AS horarios, count(*) FILTER (WHERE booked) AS ocupados,
+       count(*) FILTER (WHERE NOT booked) AS livres, {sq.percent_sql("count(*) FILTER (WHERE booked)", "count(*)")} AS taxa_ocupacao
+FROM k GROUP BY ALL
+"""

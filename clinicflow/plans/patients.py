@@ -11,10 +11,11 @@ with many visits never fans out in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions.text import digits
+from clinicflow.functions.text import digits, trim_ws
+from clinicflow.plans import sqltext as sq
 from clinicflow.sources.tables import Tables
 
 
@@ -60,3 +61,68 @@ def latest_visit_by_phone(t: Tables, probes: DataFrame) -> DataFrame:
     return flat.join(med, "mov_medico", "left").join(esp, "mov_esp", "left").select(
         "probe", "mov_codigo", "mov_data", "paciente_nome", "paciente_celular", "medico_nome", "especialidade_nome"
     )
+
+
+def name_key(name: Column) -> Column:
+    """A name as a merge key: trimmed, inner whitespace runs made one space, upper case."""
+    return F.upper(F.regexp_replace(trim_ws(name), r"\s+", " "))
+
+
+def patient_keys(t: Tables) -> DataFrame:
+    """One row per (key kind, key, patient code) a patient can be merged on.
+
+    Kind ``documento``: the cleaned CPF and the document, as the CPF match
+    reads them (a patient whose two clean to the same digits gives one key).
+    Kind ``nome``: the normalised full name, since people registered again
+    under a new code usually keep their name but not their papers. Rows
+    without a code cannot be merged with anyone and are left out; a code
+    stored twice gives one row per key with its lowest name.
+    """
+    p = t.paciente.where(F.col("pac_codigo").isNotNull()).select(
+        "pac_codigo", F.rtrim("pac_nome").alias("pac_nome"), "pac_cpf", "pac_doc"
+    )
+    cpf_clean = F.translate(F.col("pac_cpf"), ".- ", "")
+    by_doc = p.select(
+        F.lit("documento").alias("tipo"), F.explode(F.array_distinct(F.array(cpf_clean, F.rtrim("pac_doc")))).alias("chave"),
+        "pac_codigo", "pac_nome",
+    )
+    by_name = p.select(F.lit("nome").alias("tipo"), name_key(F.col("pac_nome")).alias("chave"), "pac_codigo", "pac_nome")
+    keyed = by_doc.unionByName(by_name).where(F.col("chave").isNotNull() & (F.col("chave") != ""))
+    return keyed.groupBy("tipo", "chave", "pac_codigo").agg(F.min("pac_nome").alias("pac_nome"))
+
+
+def duplicate_patients(t: Tables) -> DataFrame:
+    """Candidate repeated registrations: every code sharing a key with another code.
+
+    One row per (kind, key, patient code) for keys held by at least two
+    codes, with the lowest code of the key (the record to keep when merging)
+    and the number of codes holding it. Name keys also pair namesakes, so
+    they are candidates to review, while document keys are strong evidence.
+    The key groups are counted with a partial aggregate and joined back on
+    the key, so even a placeholder CPF or a common name held by a third of
+    all patients is counted across tasks and no pairs are built.
+    """
+    keys = patient_keys(t)
+    groups = keys.groupBy("tipo", "chave").agg(
+        F.count(F.lit(1)).alias("pacientes"), F.min("pac_codigo").alias("primeiro_codigo")
+    ).where(F.col("pacientes") >= 2)
+    return keys.join(groups, ["tipo", "chave"], "inner").select(
+        "tipo", "chave", "pac_codigo", "pac_nome", "primeiro_codigo", "pacientes"
+    )
+
+
+_WS = "[ \\t\\n\\x0B\\f\\r]"
+
+# Reference SQL (DuckDB).
+DUPLICATE_PATIENTS_SQL = f"""
+WITH p AS (SELECT pac_codigo, rtrim({sq.cp1252_sql("pac_nome")}, ' ') AS pac_nome, pac_cpf, pac_doc
+           FROM paciente WHERE pac_codigo IS NOT NULL),
+k AS (
+  SELECT 'documento' AS tipo, unnest(list_distinct([replace(replace(replace(pac_cpf, '.', ''), '-', ''), ' ', ''), rtrim(pac_doc, ' ')])) AS chave,
+         pac_codigo, pac_nome FROM p
+  UNION ALL
+  SELECT 'nome', upper(regexp_replace(regexp_replace(pac_nome, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g')), pac_codigo, pac_nome FROM p),
+kp AS (SELECT tipo, chave, pac_codigo, min(pac_nome) AS pac_nome FROM k WHERE chave IS NOT NULL AND chave <> '' GROUP BY 1, 2, 3),
+g AS (SELECT tipo, chave, count(*) AS pacientes, min(pac_codigo) AS primeiro_codigo FROM kp GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT kp.tipo, kp.chave, kp.pac_codigo, kp.pac_nome, g.primeiro_codigo, g.pacientes FROM kp JOIN g USING (tipo, chave)
+"""

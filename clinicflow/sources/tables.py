@@ -9,6 +9,8 @@ because decoding is a projection over the scan.
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,7 +141,7 @@ class Tables:
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of the bundle in which ``name`` is replaced by ``df`` (already typed)."""
-        other = Tables(self.spark, self.root, self.suffix, self.decode)
+        other = copy.copy(self)
         other._cache = dict(self._cache)
         other._small = dict(self._small)
         other._cache[name] = df

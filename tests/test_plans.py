@@ -19,6 +19,10 @@ def test_no_python_and_no_cartesian(spark):
         replies.apply_message_replies(t),
         jobs.free_slots_horizon(spark, root),
         jobs.apply_patient_actions(spark, root),
+        jobs.no_show_rates(spark, root),
+        jobs.frequent_no_shows(spark, root),
+        jobs.duplicate_patients(spark, root),
+        jobs.slot_utilisation(spark, root),
     ]
     for df in checked:
         p = plan(df)
@@ -32,3 +36,10 @@ def test_filters_and_pruning_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(mar_data), GreaterThanOrEqual(mar_data" in p
     scan = [line for line in p.splitlines() if "marcacao" in line and "ReadSchema" in line]
     assert scan and all("mar_nome" not in line for line in scan)
+
+
+
+def test_visit_reports_read_only_their_columns(spark):
+    p = plan(jobs.no_show_rates(spark, data_root("sf0.001")))
+    scan = [line for line in p.splitlines() if "mov.parquet" in line and "ReadSchema" in line]
+    assert scan and all("mov_paciente" not in line and "mov_codigo" not in line for line in scan)

@@ -78,19 +78,32 @@ def frequent_no_shows(t: Tables, min_missed: int = 2, start: dt.date | None = No
     One row per patient code: visits with an outcome, missed visits, missed
     share, the last missed date, and the patient's name and phone (NULL when
     the code is not in the patient table). The visits are reduced to one row
-    per patient before the patient table is joined, and the patient table to
-    one row per code (the lowest name and the lowest phone among its rows),
-    so a code stored twice never duplicates a row.
+    per patient and filtered before the patient table is joined, so only the
+    patients in the report are moved; the joined rows are then reduced to one
+    per code (the lowest name and the lowest phone among its rows), so a code
+    stored twice never duplicates a row.
     """
     v = _outcomes(t, start, end, "mov_paciente").where(F.col("mov_paciente").isNotNull())
     per = v.groupBy(F.col("mov_paciente").alias("pac_codigo")).agg(
         *_counts(), F.max(F.when(F.col("outcome") == MISSED, F.col("mov_data"))).alias("ultima_falta"),
     ).where(F.col("faltas") >= F.lit(min_missed))
-    people = t.paciente.where(F.col("pac_codigo").isNotNull()).groupBy("pac_codigo").agg(
-        F.min(F.trim("pac_nome")).alias("pac_nome"), F.min(F.trim("pac_celular")).alias("pac_celular")
+    people = t.paciente.where(F.col("pac_codigo").isNotNull()).select(
+        "pac_codigo", F.trim("pac_nome").alias("pac_nome"), F.trim("pac_celular").alias("pac_celular")
+    )
+    # An inner join lets the small per-patient side be broadcast, so the patient
+    # table is only scanned; codes missing from it are added back with an anti
+    # join against the matched codes, which are no more than the report's rows.
+    matched = per.join(people, "pac_codigo", "inner")
+    missing = per.join(matched.select("pac_codigo"), "pac_codigo", "left_anti").select(
+        "pac_codigo", F.lit(None).cast("string").alias("pac_nome"), F.lit(None).cast("string").alias("pac_celular"),
+        "atendidos", "faltas", "ultima_falta",
+    )
+    joined = matched.unionByName(missing).groupBy("pac_codigo").agg(
+        F.min("pac_nome").alias("pac_nome"), F.min("pac_celular").alias("pac_celular"),
+        *[F.max(c).alias(c) for c in ("atendidos", "faltas", "ultima_falta")],
     )
     visits = F.col("atendidos") + F.col("faltas")
-    return per.join(people, "pac_codigo", "left").select(
+    return joined.select(
         "pac_codigo", "pac_nome", "pac_celular",
         visits.alias("visitas"), "atendidos", "faltas", percent_1dp(F.col("faltas"), visits).alias("taxa_falta"), "ultima_falta",
     )

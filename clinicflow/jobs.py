@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.plans import (
-    appointments, attendance, availability, campaigns, catalog, cleansing, funnel, messages, patients, replies, reports, sinks, snapshot, transitions,
+    appointments, attendance, availability, campaigns, catalog, cleansing, funnel, messages, patients, replies, reports, responses, sinks, snapshot, transitions,
 )
 from clinicflow.session import checkpoint_dir
 from clinicflow.sources import snapshots
@@ -311,6 +311,13 @@ def frequent_no_shows(spark: SparkSession, root: str, min_missed: int = 2, **kw)
     return attendance.frequent_no_shows(load_tables(spark, root), min_missed, **kw)
 
 
+def reminder_responses(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Per reminder run: reminded appointments answered, confirmed and cancelled by reply (every run by default)."""
+    t = load_tables(spark, root)
+    runs = _runs(spark, first, last) if first and last else None
+    return responses.reminder_responses(t, runs)
+
+
 def duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
     """Patient codes sharing a cleaned CPF or document, or a normalised name, with another code."""
     return patients.duplicate_patients(load_tables(spark, root))

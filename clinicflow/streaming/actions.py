@@ -56,8 +56,13 @@ def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str,
     spark = base.spark
     t = base.with_table("marcacao", appointments_at(base, state_root, batch_id))
     reqs = rq.actions(batch, include_reset=True)
+    # Only earlier outcomes inside this batch's seq range can repeat one of its
+    # requests; the range filter lets the scan skip the rest of the history.
+    lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
     try:
-        earlier = spark.read.parquet(outcomes_path).where(F.col("batch_id") < batch_id).select("seq")
+        earlier = spark.read.parquet(outcomes_path).where(
+            (F.col("batch_id") < batch_id) & F.col("seq").between(F.lit(lo), F.lit(hi))
+        ).select("seq")
         reqs = reqs.join(earlier, "seq", "left_anti")
     except AnalysisException:
         pass

@@ -48,8 +48,14 @@ def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str,
     spark = base.spark
     appts = appointments_at(base, state_root, batch_id)
     labelled = replies.labelled_replies(batch)
+    # A reply logged twice has the same seq, so only earlier outcomes inside this
+    # batch's seq range can repeat it; the range filter reaches the Parquet scan,
+    # and row-group statistics skip the rest of the stream's history.
+    lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
     try:
-        earlier = spark.read.parquet(outcomes_path).where(F.col("batch_id") < batch_id).select("seq")
+        earlier = spark.read.parquet(outcomes_path).where(
+            (F.col("batch_id") < batch_id) & F.col("seq").between(F.lit(lo), F.lit(hi))
+        ).select("seq")
         labelled = labelled.join(earlier, "seq", "left_anti")
     except AnalysisException:
         pass

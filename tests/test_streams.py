@@ -33,3 +33,38 @@ def test_action_stream_equals_batch(spark, tmp_path):
 def test_reply_stream_equals_batch(spark, tmp_path):
     root, got = _stream(spark, stream_replies, tmp_path)
     assert got == {tuple(r) for r in jobs.apply_message_replies(spark, root).collect()}
+
+
+def test_request_logged_again_in_a_later_batch_is_skipped(spark, tmp_path):
+    import datetime as dt
+
+    from builders import request, write_tables
+    from clinicflow.sources.tables import SCHEMAS
+
+    base = str(tmp_path / "base")
+    # Made-up phone numbers and reply texts.
+    reqs = [
+        request(1, "/api/confirmar", {"codigo": 1}),
+        request(2, "/api/cancelar", {"codigo": 2}),
+        request(3, "/webhook/mensagens", {"platform_id": "5500900000001", "text": "sim"}),
+        request(4, "/api/confirmar", {"codigo": 2}),
+        request(5, "/webhook/mensagens", {"platform_id": "5500900000002", "text": "cancelar"}),
+    ]
+    day = dt.date(2024, 1, 16)
+    appts = [{"mar_codigo": 1, "mar_ligou": 44, "mar_data": day, "mar_telefone": "(00) 90000-0001"},
+             {"mar_codigo": 2, "mar_ligou": 44, "mar_data": day, "mar_telefone": "(00) 90000-0002"}]
+    write_tables(spark, base, marcacao=appts, requisicoes=reqs)
+    schema = SCHEMAS["requisicoes"]
+    cols = [f.name for f in schema.fields]
+    # The second file repeats requests 2 and 3 after newer ones, as a retried log delivery would.
+    files = [reqs[:3], [reqs[3], reqs[1], reqs[2], reqs[4]]]
+    for module in (stream_actions, stream_replies):
+        src, state, out, ckpt = (str(tmp_path / f"{module.__name__}-{x}") for x in ("src", "state", "out", "ckpt"))
+        for i, rows in enumerate(files):
+            spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema).coalesce(1).write.parquet(f"{src}/part={i:03d}")
+            time.sleep(1.1)
+            module.start(spark, base, f"{src}/*", state, out, ckpt).awaitTermination()
+        got = sorted(tuple(r) for r in module.outcomes(spark, out).collect())
+        batch = jobs.apply_patient_actions if module is stream_actions else jobs.apply_message_replies
+        want = sorted(tuple(r) for r in batch(spark, base).collect())
+        assert got == want and len({r[0] for r in got}) == len(got)

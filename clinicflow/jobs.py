@@ -318,6 +318,11 @@ def reminder_responses(spark: SparkSession, root: str, first: dt.date | None = N
     return responses.reminder_responses(t, runs)
 
 
+def reply_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Messaging replies per day, label and match path: applied, and reaching no appointment."""
+    return responses.reply_daily_summary(load_tables(spark, root))
+
+
 def duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
     """Patient codes sharing a cleaned CPF or document, or a normalised name, with another code."""
     return patients.duplicate_patients(load_tables(spark, root))

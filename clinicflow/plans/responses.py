@@ -76,3 +76,22 @@ def reminder_responses(t: Tables, runs: DataFrame | None = None) -> DataFrame:
         percent_1dp(F.col("respondidos"), F.col("lembretes")).alias("taxa_resposta"),
         percent_1dp(F.col("confirmados"), F.col("lembretes")).alias("taxa_confirmacao"),
     )
+
+
+def reply_daily_summary(t: Tables) -> DataFrame:
+    """Per reply day, label and match path: replies, replies applied somewhere, replies that reached nobody.
+
+    Every messaging reply in the log counts once (a reply logged twice is one
+    reply); ``dia`` is the day it was received. ``aplicadas`` counts replies
+    applied to at least one appointment and ``sem_agendamento`` replies that
+    matched no appointment, so failed phone matches and stale tokens show up
+    day by day. One grouped aggregate over the per-reply outcomes.
+    """
+    labelled = replies.labelled_replies(t.requisicoes)
+    outcomes, _ = replies.apply_replies(t.marcacao, labelled)
+    days = labelled.select("seq", F.to_date("received_at").alias("dia"))
+    return outcomes.join(days, "seq", "inner").groupBy("dia", "label", "path").agg(
+        F.count(F.lit(1)).alias("respostas"),
+        F.count_if(F.col("applied") > 0).alias("aplicadas"),
+        F.count_if(F.col("matched") == 0).alias("sem_agendamento"),
+    )

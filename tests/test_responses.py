@@ -62,3 +62,31 @@ def test_reminder_responses_equal_sequential_model(spark, scale):
     got = {r.run_date: tuple(r)[1:] for r in responses.reminder_responses(load_tables(spark, root)).collect()}
     assert got == want
     assert sum(v[1] for v in got.values()) > 0 or scale == "sf0.001"
+
+
+def _reply_days(root: str) -> dict:
+    m = pq.read_table(f"{root}/marcacao.parquet").to_pylist()
+    req = pq.read_table(f"{root}/requisicoes.parquet").to_pylist()
+    apps = []
+    for r in m:
+        tel = r["mar_telefone"].decode("latin-1") if r["mar_telefone"] is not None else ""
+        apps.append(dict(code=r["mar_codigo"], date=r["mar_data"], digits=re.sub("[^0-9]", "", tel)[:20],
+                         token=r["mar_notif_token"], cancelado=r["mar_cancelado"]))
+    rows = [(x["seq"], x["received_at"].replace(tzinfo=None) if x["received_at"] else None, x["rota"], x["corpo"]) for x in req]
+    out, _ = folds.fold_replies(rows, apps)
+    day_of = {seq: ts.date() if ts else None for seq, ts, _, _ in rows}
+    summary = defaultdict(lambda: [0, 0, 0])
+    for seq, (label, path, matched, applied) in out.items():
+        c = summary[(day_of[seq], label, path)]
+        c[0] += 1
+        c[1] += applied > 0
+        c[2] += matched == 0
+    return {k: tuple(v) for k, v in summary.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_reply_daily_summary_equals_sequential_model(spark, scale):
+    root = data_root(scale)
+    got = {(r.dia, r.label, r.path): (r.respostas, r.aplicadas, r.sem_agendamento)
+           for r in responses.reply_daily_summary(load_tables(spark, root)).collect()}
+    assert got == _reply_days(root)

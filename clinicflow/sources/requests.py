@@ -23,15 +23,16 @@ ACTION_BODY = "codigo string"
 BOOKING_BODY = "id string, motivo string"
 
 
-def once_per_seq(requests: DataFrame) -> DataFrame:
-    """One row per arrival number.
-
-    A request logged twice is an identical copy, so a plain ``distinct``
-    suffices; it plans as a hash aggregate on the row (with map-side
-    de-duplication), where keeping the first row per ``seq`` would need a
-    sort-based aggregate over the text bodies.
+def once_per_seq(rows: DataFrame) -> DataFrame:
+    """One row per arrival number, from raw or parsed request rows.
+
+    A request logged twice is an identical copy, so its parsed fields are
+    identical too and a plain ``distinct`` suffices. The parsers below call
+    it after parsing, so the shuffle carries only the few parsed fields, not
+    the JSON bodies, and the hash aggregate drops copies map-side; keeping
+    the first row per ``seq`` would need a sort-based aggregate over text.
     """
-    return requests.distinct()
+    return rows.distinct()
 
 
 def is_json_object(body: Column) -> Column:
@@ -52,11 +53,11 @@ def replies(requests: DataFrame) -> DataFrame:
     non-empty of ``context_id`` and ``token``. An unparsable body gives
     ``valid_json = false``, empty phone and text, and no token.
     """
-    r = once_per_seq(requests.where(F.col("rota") == REPLY_ROUTE).select("seq", "received_at", "corpo"))
+    r = requests.where(F.col("rota") == REPLY_ROUTE).select("seq", "received_at", "corpo")
     body = F.from_json(F.col("corpo"), REPLY_BODY)
     ok = is_json_object(F.col("corpo"))
     parsed = r.select("seq", "received_at", ok.alias("valid_json"), body.alias("b"))
-    return parsed.select(
+    return once_per_seq(parsed.select(
         "seq",
         "received_at",
         "valid_json",
@@ -66,7 +67,7 @@ def replies(requests: DataFrame) -> DataFrame:
             F.col("valid_json"),
             F.coalesce(F.nullif(F.col("b.context_id"), F.lit("")), F.nullif(F.col("b.token"), F.lit(""))),
         ).alias("token"),
-    )
+    ))
 
 
 def actions(requests: DataFrame, include_reset: bool = False) -> DataFrame:
@@ -78,21 +79,21 @@ def actions(requests: DataFrame, include_reset: bool = False) -> DataFrame:
     routes = dict(ACTION_ROUTES)
     if include_reset:
         routes[RESET_ROUTE] = "reset"
-    r = once_per_seq(requests.where(F.col("rota").isin(list(routes))).select("seq", "received_at", "rota", "corpo"))
+    r = requests.where(F.col("rota").isin(list(routes))).select("seq", "received_at", "rota", "corpo")
     action = F.element_at(F.create_map(*[F.lit(x) for kv in routes.items() for x in kv]), F.col("rota"))
     ok = is_json_object(F.col("corpo"))
     code = F.when(ok, integer_text(F.from_json(F.col("corpo"), ACTION_BODY)["codigo"]))
-    return r.select("seq", "received_at", code.alias("codigo"), action.alias("action"))
+    return once_per_seq(r.select("seq", "received_at", code.alias("codigo"), action.alias("action")))
 
 
 def booking_cancellations(requests: DataFrame) -> DataFrame:
     """Booking-cancellation requests: booking id and reason (empty text is NULL)."""
-    r = once_per_seq(requests.where(F.col("rota") == BOOKING_CANCEL_ROUTE).select("seq", "received_at", "corpo"))
+    r = requests.where(F.col("rota") == BOOKING_CANCEL_ROUTE).select("seq", "received_at", "corpo")
     ok = is_json_object(F.col("corpo"))
     body = F.from_json(F.col("corpo"), BOOKING_BODY)
-    return r.select(
+    return once_per_seq(r.select(
         "seq",
         "received_at",
         F.when(ok, integer_text(body["id"])).alias("booking_id"),
         F.when(ok, F.nullif(body["motivo"], F.lit(""))).alias("motivo"),
-    )
+    ))

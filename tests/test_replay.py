@@ -74,3 +74,41 @@ def test_replies_equal_fold_on_tables(spark):
     for c in touched:
         s = state[c]
         assert got_state[c] == (s["cancelado"], s["live_token"])
+
+
+# Made-up appointment phones; senders type all of them or only their last nine digits.
+PHONES = ["(00) 90000-0001", "(00) 90000-0002"]
+SENDERS = ["00900000001", "900000001", "00900000002", "0001"]
+TEXTS = ["SIM", " cancelar ", "2", "oi"]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    appts=st.lists(st.tuples(st.integers(0, 1), st.sampled_from([None, "t1", "t2"]), st.sampled_from([None, 0, 1]),
+                             st.integers(0, 4)), min_size=1, max_size=4),
+    events=st.lists(st.tuples(st.booleans(), st.integers(0, 3), st.sampled_from(TEXTS), st.integers(0, 5)), min_size=1, max_size=10),
+)
+def test_replies_equal_fold_random(spark, tmp_path_factory, appts, events):
+    day0 = dt.date(2024, 1, 15)
+    rows, apps = [], []
+    for i, (phone, token, cancelled, offset) in enumerate(appts, 1):
+        day = day0 + dt.timedelta(days=offset)
+        rows.append({"mar_codigo": i, "mar_data": day, "mar_telefone": PHONES[phone], "mar_notif_token": token,
+                     "mar_cancelado": cancelled, "mar_ligou": 44})
+        apps.append(dict(code=i, date=day, digits=re.sub("[^0-9]", "", PHONES[phone]), token=token, cancelado=cancelled))
+    reqs = []
+    for seq, (by_token, who, text, offset) in enumerate(events, 1):
+        body = {"platform_id": SENDERS[who], "text": text}
+        if by_token:
+            body["token"] = ["t1", "t2", "t3", ""][who]
+        reqs.append(request(seq, "/webhook/mensagens", body, dt.datetime(2024, 1, 15, 9, 0) + dt.timedelta(days=offset, minutes=seq)))
+    root = str(tmp_path_factory.mktemp("replies"))
+    t = write_tables(spark, root, marcacao=rows, requisicoes=reqs)
+    want, state = folds.fold_replies([(r["seq"], r["received_at"], r["rota"], r["corpo"]) for r in reqs], apps)
+    outcomes, new_state = replies.apply_replies(t.marcacao, replies.labelled_replies(t.requisicoes))
+    assert {r.seq: (r.label, r.path, r.matched, r.applied) for r in outcomes.collect()} == want
+    got = {r.mar_codigo: (r.mar_confirmado, r.mar_dtconf, r.mar_cancelado, r.mar_dtcanc, r.mar_notif_token)
+           for r in new_state.collect()}
+    touched = {c: (s["confirmado"], s["dtconf"], s["cancelado"], s["dtcanc"], s["live_token"])
+               for c, s in state.items() if s["touched"]}
+    assert got == touched

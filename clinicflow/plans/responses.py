@@ -87,10 +87,8 @@ def reply_daily_summary(t: Tables) -> DataFrame:
     matched no appointment, so failed phone matches and stale tokens show up
     day by day. One grouped aggregate over the per-reply outcomes.
     """
-    labelled = replies.labelled_replies(t.requisicoes)
-    outcomes, _ = replies.apply_replies(t.marcacao, labelled)
-    days = labelled.select("seq", F.to_date("received_at").alias("dia"))
-    return outcomes.join(days, "seq", "inner").groupBy("dia", "label", "path").agg(
+    outcomes, _ = replies.apply_replies(t.marcacao, replies.labelled_replies(t.requisicoes), carry=("received_at",))
+    return outcomes.groupBy(F.to_date("received_at").alias("dia"), "label", "path").agg(
         F.count(F.lit(1)).alias("respostas"),
         F.count_if(F.col("applied") > 0).alias("aplicadas"),
         F.count_if(F.col("matched") == 0).alias("sem_agendamento"),

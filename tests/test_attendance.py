@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from builders import write_tables
@@ -96,3 +98,44 @@ def test_no_show_rates_whole_table_matches_row_count(spark, tmp_path):
     t = write_tables(spark, str(tmp_path), mov=visits)
     r = attendance.no_show_rates(t).agg(F.sum("visitas").alias("v"), F.sum("faltas").alias("f")).first()
     assert (r.v, r.f) == (200, 100)
+
+
+# Made-up tax ids and names in the formats people type them.
+CPFS = [None, "", "111.222.333-44", "111 222 333 44", "11122233344", "555.666.777-88"]
+DOCS = [None, "  ", "11122233344", "11122233344  ", "99988877766"]
+NAMES = [None, "", "Ana Lima", " ana  lima", "ANA LIMA\t", "Bia", "bia ", "Zé"]
+
+
+def _duplicates_by_hand(people):
+    keys = {}
+    for code, name, cpf, doc in people:
+        if code is None:
+            continue
+        shown = name.rstrip(" ") if name is not None else None
+        found = set()
+        if cpf is not None:
+            found.add(("documento", cpf.replace(".", "").replace("-", "").replace(" ", "")))
+        if doc is not None:
+            found.add(("documento", doc.rstrip(" ")))
+        if name is not None:
+            found.add(("nome", " ".join(name.split()).upper()))
+        for k in found:
+            if k[1] == "":
+                continue
+            prev = keys.setdefault(k, {}).get(code)
+            keys[k][code] = shown if prev is None else (prev if shown is None else min(prev, shown))
+    rows = []
+    for (kind, key), codes in keys.items():
+        if len(codes) >= 2:
+            rows += [(kind, key, c, n, min(codes), len(codes)) for c, n in codes.items()]
+    return sorted(rows, key=repr)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(people=st.lists(st.tuples(st.sampled_from([None, 1, 2, 3, 4, 5]), st.sampled_from(NAMES), st.sampled_from(CPFS),
+                                 st.sampled_from(DOCS)), min_size=1, max_size=8))
+def test_duplicate_patients_equal_hand_grouping(spark, tmp_path_factory, people):
+    rows = [{"pac_codigo": c, "pac_nome": n, "pac_cpf": cpf, "pac_doc": doc} for c, n, cpf, doc in people]
+    t = write_tables(spark, str(tmp_path_factory.mktemp("people")), paciente=rows)
+    got = sorted((tuple(r) for r in patients.duplicate_patients(t).collect()), key=repr)
+    assert got == _duplicates_by_hand(people)

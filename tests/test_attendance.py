@@ -139,3 +139,44 @@ def test_duplicate_patients_equal_hand_grouping(spark, tmp_path_factory, people)
     t = write_tables(spark, str(tmp_path_factory.mktemp("people")), paciente=rows)
     got = sorted((tuple(r) for r in patients.duplicate_patients(t).collect()), key=repr)
     assert got == _duplicates_by_hand(people)
+
+
+WEEKDAYS = ["SEGUNDA-FEIRA", "segunda-feira ", "TERÇA-FEIRA", "QUARTA-FEIRA", "SABADO"]
+WEEKDAY_OF = ["SEGUNDA-FEIRA", "TERÇA-FEIRA", "QUARTA-FEIRA", "QUINTA-FEIRA", "SEXTA-FEIRA", "SÁBADO", "DOMINGO"]
+
+
+def _utilisation_by_hand(blocks, booked, start, end):
+    taken = {(m, d, (h or "").rstrip(" ")[:5]) for m, d, h in booked if m is not None}
+    out = {}
+    for med, loc, day, a, b, step in blocks:
+        k = 15 if step in (None, 0) else step
+        s, e = a * 60, b * 60
+        for n in range((end - start).days + 1):
+            d = start + dt.timedelta(days=n)
+            if WEEKDAY_OF[d.weekday()] != day.strip(" ").upper() or not (k > 0 and s + k <= e):
+                continue
+            for minute in range(s, e - k + 1, k):
+                c = out.setdefault((med, loc), [0, 0])
+                c[0] += 1
+                c[1] += (med, d, f"{minute // 60:02d}:{minute % 60:02d}") in taken
+    return {key: (n, b, n - b, ((2000 * b + n) // (2 * n)) / 10 if n else 0.0) for key, (n, b) in out.items()}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    blocks=st.lists(st.tuples(st.integers(1, 2), st.integers(1, 2), st.sampled_from(WEEKDAYS), st.integers(7, 9), st.integers(8, 10),
+                              st.sampled_from([None, 0, 15, 30, -5])), min_size=1, max_size=4),
+    booked=st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(0, 6), st.sampled_from(["08:00", "08:15 ", "8:30", "09:00:00", None])),
+                    max_size=8),
+)
+def test_slot_utilisation_equal_hand_count(spark, tmp_path_factory, blocks, booked):
+    start = D(2024, 1, 15)
+    agenda = [{"age_medico": m, "age_local": loc, "age_dia": day, "age_inicio": f"{a:02d}:00", "age_fim": f"{b:02d}:00", "age_int": k}
+              for m, loc, day, a, b, k in blocks]
+    appts = [{"mar_codigo": i, "mar_medico": m, "mar_data": start + dt.timedelta(days=d), "mar_hora": h}
+             for i, (m, d, h) in enumerate(booked, 1)]
+    t = write_tables(spark, str(tmp_path_factory.mktemp("slots")), agenda=agenda, marcacao=appts)
+    end = start + dt.timedelta(days=6)
+    got = {(r.medico_id, r.local): tuple(r)[2:] for r in availability.slot_utilisation(t, end, start=start, end=end).collect()}
+    want = _utilisation_by_hand(blocks, [(m, start + dt.timedelta(days=d), h) for m, d, h in booked], start, end)
+    assert got == want

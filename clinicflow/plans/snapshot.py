@@ -5,6 +5,10 @@ Legacy byte columns become text, columns get their declared names and
 types, and the request log keeps one row per arrival number (a request
 logged twice is one request). Other tables keep repeated rows, which are
 legitimate there (repeated schedule blocks, repeated insurer links).
+
+Appointments and visits are written partitioned by their date column, so
+the date ranges of the dashboards, campaigns and listings become partition
+filters on a published version and read only the days they cover.
 """
 
 from __future__ import annotations
@@ -19,6 +23,10 @@ from clinicflow.sources.requests import once_per_seq
 from clinicflow.sources.tables import TABLE_NAMES, Tables
 
 
+# Date partitioning of the fact tables in a published version.
+PARTITION_COLUMNS = {"marcacao": ["mar_data"], "mov": ["mov_data"]}
+
+
 def snapshot_tables(t: Tables) -> dict[str, DataFrame]:
     out = {name: t[name] for name in TABLE_NAMES}
     out["requisicoes"] = once_per_seq(out["requisicoes"])
@@ -41,7 +49,7 @@ def ingest_report(t: Tables, published: dict[str, DataFrame] | None = None) -> D
 
 def ingest_snapshot(t: Tables, root: str, version: int) -> DataFrame:
     """Publish all tables as ``version`` under ``root`` and report the counts read back."""
-    snapshots.publish(root, version, snapshot_tables(t))
+    snapshots.publish(root, version, snapshot_tables(t), PARTITION_COLUMNS)
     spark = t.spark
     published = {name: snapshots.read_table(spark, root, version, name) for name in TABLE_NAMES}
     return ingest_report(t, published)

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clinicflow import jobs, load_tables
-from clinicflow.plans import campaigns, snapshot
+from clinicflow.plans import attendance, campaigns, funnel, snapshot
 from clinicflow.sources import snapshots
 from oracle import data_root
 
@@ -48,3 +48,10 @@ def test_snapshot_publish_and_reread(spark, tmp_path):
     s = snapshot.open_snapshot(t, out)
     assert s.marcacao.schema["mar_nome"].dataType.simpleString() == "string"
     assert s.marcacao.where(F.col("mar_nome").isNotNull()).count() == t.marcacao.where(F.col("mar_nome").isNotNull()).count()
+    # Dates are partition columns of the published facts: a date range prunes directories and the jobs agree.
+    as_of = dt.date(2024, 1, 19)
+    metrics = funnel.funnel_metrics(s, as_of)
+    assert "PartitionFilters: [isnotnull(mar_data" in metrics._jdf.queryExecution().executedPlan().toString()
+    assert metrics.collect() == funnel.funnel_metrics(t, as_of).collect()
+    assert sorted(map(repr, attendance.no_show_rates(s).collect())) == sorted(map(repr, attendance.no_show_rates(t).collect()))
+    assert s.marcacao.schema == t.marcacao.schema

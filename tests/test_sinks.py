@@ -55,3 +55,15 @@ def test_snapshot_publish_and_reread(spark, tmp_path):
     assert metrics.collect() == funnel.funnel_metrics(t, as_of).collect()
     assert sorted(map(repr, attendance.no_show_rates(s).collect())) == sorted(map(repr, attendance.no_show_rates(t).collect()))
     assert s.marcacao.schema == t.marcacao.schema
+
+
+def test_command_line_runs_a_job_and_writes_its_rows(spark, tmp_path, capsys):
+    from clinicflow.__main__ import job_names, run
+
+    root = data_root("sf0.001")
+    assert run(["list_jobs"]) == 0
+    assert "funnel_metrics" in capsys.readouterr().out.split()
+    assert {"no_show_rates", "reminder_responses", "free_slots_horizon"} <= set(job_names())
+    out = str(tmp_path / "no_shows")
+    assert run(["no_show_rates", root, "--out", out], spark=spark) == 0
+    assert sorted(map(repr, spark.read.parquet(out).collect())) == sorted(map(repr, jobs.no_show_rates(spark, root).collect()))

@@ -8,7 +8,8 @@ package on the executors' Python path (``--py-files``):
 
 The job is any public function of :mod:`clinicflow.jobs`; it reads the
 tables under ``root`` and its rows are written to ``--out`` as Parquet (or
-JSON), replacing what was there. The session is the cluster's (master and
+JSON). The output folder must not exist yet: nothing already there is
+replaced. The session is the cluster's (master and
 settings come from ``spark-submit``), with the settings the jobs assume.
 """
 
@@ -47,7 +48,7 @@ def run(argv: list[str] | None = None, spark=None) -> int:
 
         spark = build_session(app_name=f"clinicflow-{args.job}")
     df = getattr(jobs, args.job)(spark, args.root)
-    df.write.mode("overwrite").format(args.format).save(args.out)
+    df.write.mode("errorifexists").format(args.format).save(args.out)
     return 0
 
 

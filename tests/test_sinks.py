@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from clinicflow import jobs, load_tables
@@ -67,3 +69,7 @@ def test_command_line_runs_a_job_and_writes_its_rows(spark, tmp_path, capsys):
     out = str(tmp_path / "no_shows")
     assert run(["no_show_rates", root, "--out", out], spark=spark) == 0
     assert sorted(map(repr, spark.read.parquet(out).collect())) == sorted(map(repr, jobs.no_show_rates(spark, root).collect()))
+    # An existing output is never replaced.
+    with pytest.raises(Exception):
+        run(["no_show_rates", root, "--out", out], spark=spark)
+    assert spark.read.parquet(out).count() == jobs.no_show_rates(spark, root).count()

@@ -13,6 +13,8 @@ idempotent, and the streaming checkpoint makes a restart resume exactly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +63,9 @@ def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str,
         pass
     outcomes, state = replies.apply_replies(appts, labelled)
     # Cut the lineage at a written table before deriving the next version from it.
-    staged = f"{state_root.rstrip('/')}/_staged/batch={batch_id}"
-    state.write.mode("overwrite").parquet(staged)
+    # Each attempt stages into its own new folder, so a retried batch never replaces an earlier attempt's files.
+    staged = f"{state_root.rstrip('/')}/_staged/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    state.write.parquet(staged)
     (
         outcomes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

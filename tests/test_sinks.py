@@ -73,3 +73,14 @@ def test_command_line_runs_a_job_and_writes_its_rows(spark, tmp_path, capsys):
     with pytest.raises(Exception):
         run(["no_show_rates", root, "--out", out], spark=spark)
     assert spark.read.parquet(out).count() == jobs.no_show_rates(spark, root).count()
+
+
+def test_unpartitioned_write_never_replaces_a_folder(spark, tmp_path):
+    from clinicflow.plans import sinks
+
+    out = str(tmp_path / "report")
+    df = spark.range(3).toDF("n")
+    sinks.write_parquet(df, out)
+    with pytest.raises(Exception):
+        sinks.write_parquet(spark.range(1).toDF("n"), out)
+    assert spark.read.parquet(out).count() == 3

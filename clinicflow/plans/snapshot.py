@@ -60,7 +60,7 @@ def open_snapshot(t: Tables, root: str, version: int | None = None) -> Tables:
     v = version if version is not None else snapshots.latest_version(t.spark, root)
     if v is None:
         raise FileNotFoundError(f"no published snapshot under {root}")
-    return Tables(t.spark, f"{root.rstrip('/')}/version={int(v):010d}", suffix="")
+    return Tables(t.spark, snapshots.published_dir(t.spark, root, v), suffix="")
 
 
 # Reference SQL (DuckDB).

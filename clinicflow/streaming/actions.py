@@ -5,7 +5,7 @@ The request log is read with ``readStream``; each micro-batch is applied by
 
 * batch ``n`` reads the status snapshot of version ``n`` (version 0 is the
   base appointment table) and publishes version ``n + 1``, so a retried
-  batch recomputes and overwrites the same version: retries are idempotent;
+  batch recomputes the same version into a new attempt folder: retries are idempotent;
 * requests whose arrival number already has an outcome from an earlier
   batch are skipped, so a request logged twice yields one outcome even when
   its copies land in different batches;

@@ -47,6 +47,9 @@ def test_snapshot_publish_and_reread(spark, tmp_path):
     again = {r.table_name: (r.rows_in, r.rows_out) for r in snapshot.ingest_snapshot(t, out, 1).collect()}
     assert again == report
     assert snapshots.latest_version(spark, out) == 1
+    # Publishing version 1 again wrote a second attempt beside the first; nothing was removed.
+    import os
+    assert len([d for d in os.listdir(f"{out}/version=0000000001") if d.startswith("attempt=")]) == 2
     s = snapshot.open_snapshot(t, out)
     assert s.marcacao.schema["mar_nome"].dataType.simpleString() == "string"
     assert s.marcacao.where(F.col("mar_nome").isNotNull()).count() == t.marcacao.where(F.col("mar_nome").isNotNull()).count()

@@ -236,3 +236,10 @@ def test_booking_cancellation(spark, tmp_path):
     b = {r.id: (r.status, r.motivo) for r in bookings.collect()}
     assert b == {5: ("CANCELADO", None), 6: ("CANCELADO", None), 7: ("ATIVO", None)}
     assert {r.id: r.livre for r in slots.collect()} == {50: 1, 70: 0}
+
+
+def test_lookup_reports_missing_and_null_ids(spark, tmp_path):
+    t = write_tables(spark, str(tmp_path), convenio=[{"con_codigo": 1, "con_nome": "Plano A ", "con_tipo": "X", "con_bloq": "N"}])
+    keys = spark.createDataFrame([(1,), (99,), (None,), (1,)], "id long")
+    got = sorted((tuple(r) for r in catalog.lookup_insurers(t, keys).collect()), key=repr)
+    assert got == sorted([(1, True, "Plano A", "X", "N"), (99, False, None, None, None), (None, False, None, None, None)], key=repr)

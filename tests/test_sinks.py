@@ -87,3 +87,16 @@ def test_unpartitioned_write_never_replaces_a_folder(spark, tmp_path):
     with pytest.raises(Exception):
         sinks.write_parquet(spark.range(1).toDF("n"), out)
     assert spark.read.parquet(out).count() == 3
+
+
+def test_snapshot_reads_versions_published_before_attempt_folders(spark, tmp_path):
+    root = str(tmp_path / "snap")
+    spark.range(4).toDF("n").write.parquet(f"{root}/version=0000000001/numbers")
+    spark.createDataFrame([(1, ["numbers"])], "version long, tables array<string>").withColumn(
+        "published_at", F.current_timestamp()
+    ).write.parquet(f"{root}/{snapshots.MANIFEST}")
+    assert snapshots.read_table(spark, root, 1, "numbers").count() == 4
+    snapshots.publish(root, 2, {"numbers": spark.range(2).toDF("n")})
+    assert snapshots.latest_version(spark, root) == 2
+    assert snapshots.read_table(spark, root, 2, "numbers").count() == 2
+    assert snapshots.read_table(spark, root, 1, "numbers").count() == 4

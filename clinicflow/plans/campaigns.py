@@ -358,9 +358,10 @@ def write_campaign_run(
 ) -> None:
     """Publish one or more campaign runs.
 
-    Every table is partitioned by campaign and run date and written with
-    dynamic partition overwrite, so rerunning a day replaces that day's
-    partitions and never duplicates a message or a log line.
+    Every table is partitioned by campaign and run date and published (see
+    :mod:`clinicflow.plans.sinks`): rerunning a day adds a new attempt that
+    ``sinks.read_published`` returns instead of the old one, so readers never
+    see a message or a log line twice and no file is removed.
     """
     write_parquet(outbox.select(*OUTBOX_COLUMNS), outbox_path, ["campaign", "run_date"])
     write_parquet(audit, audit_path, ["campaign", "run_date"])

@@ -9,9 +9,9 @@ The request log is read with ``readStream``; each micro-batch is applied by
 * requests whose arrival number already has an outcome from an earlier
   batch are skipped, so a request logged twice yields one outcome even when
   its copies land in different batches;
-* outcomes are written per batch (dynamic partition overwrite) and the
-  streaming checkpoint records progress, so a restart neither skips nor
-  repeats a request.
+* outcomes are published per batch (a retry adds a new attempt that readers
+  take instead of the old one) and the streaming checkpoint records
+  progress, so a restart neither skips nor repeats a request.
 
 A status snapshot version holds only the statuses of the appointments
 requests have touched (code, status); the full appointment table of a
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinicflow.plans import transitions
+from clinicflow.plans import sinks, transitions
 from clinicflow.sources import requests as rq
 from clinicflow.sources import snapshots
 from clinicflow.sources.tables import SCHEMAS, Tables
@@ -60,19 +60,16 @@ def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str,
     # requests; the range filter lets the scan skip the rest of the history.
     lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
     try:
-        earlier = spark.read.parquet(outcomes_path).where(
+        earlier = sinks.read_published(spark, outcomes_path, ["batch_id"]).where(
             (F.col("batch_id") < batch_id) & F.col("seq").between(F.lit(lo), F.lit(hi))
         ).select("seq")
         reqs = reqs.join(earlier, "seq", "left_anti")
     except AnalysisException:
         pass
     outcomes = transitions.replay_requests(t, reqs).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (
-        outcomes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(outcomes_path)
-    )
+    attempt = sinks.publish(outcomes, outcomes_path, ["batch_id"])
     # Continue from the written outcomes: the lineage is cut and a lost task re-reads files.
-    written = spark.read.parquet(outcomes_path).where(F.col("batch_id") == batch_id)
+    written = spark.read.parquet(outcomes_path).where((F.col("batch_id") == batch_id) & (F.col(sinks.ATTEMPT) == attempt))
     touched = written.where(F.col("status_after").isNotNull()).groupBy(F.col("codigo").alias("mar_codigo")).agg(
         F.max_by("status_after", "seq").cast("int").alias("mar_ligou")
     )
@@ -105,4 +102,4 @@ def start(
 
 def outcomes(spark: SparkSession, outcomes_path: str) -> DataFrame:
     """Outcome rows of every processed request."""
-    return spark.read.parquet(outcomes_path).select(*transitions.OUTCOME_COLUMNS)
+    return sinks.read_published(spark, outcomes_path, ["batch_id"]).select(*transitions.OUTCOME_COLUMNS)

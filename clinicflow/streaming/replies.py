@@ -6,9 +6,10 @@ previous batch: batch ``n`` reads version ``n`` (version 0 is the base
 appointment table) and publishes version ``n + 1``. A version holds the
 reply columns of the appointments replies have touched so far, so a batch
 writes data in proportion to the replies. Replies already answered by an
-earlier batch (a request logged twice) are skipped; outcomes are written
-per batch with dynamic partition overwrite, so a retried batch is
-idempotent, and the streaming checkpoint makes a restart resume exactly.
+earlier batch (a request logged twice) are skipped; outcomes are published
+per batch (a retry adds a new attempt that readers take instead of the old
+one), so a retried batch is idempotent, and the streaming checkpoint makes a
+restart resume exactly.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinicflow.plans import replies
+from clinicflow.plans import replies, sinks
 from clinicflow.sources import snapshots
 from clinicflow.sources.tables import SCHEMAS, Tables
 
@@ -55,7 +56,7 @@ def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str,
     # and row-group statistics skip the rest of the stream's history.
     lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
     try:
-        earlier = spark.read.parquet(outcomes_path).where(
+        earlier = sinks.read_published(spark, outcomes_path, ["batch_id"]).where(
             (F.col("batch_id") < batch_id) & F.col("seq").between(F.lit(lo), F.lit(hi))
         ).select("seq")
         labelled = labelled.join(earlier, "seq", "left_anti")
@@ -66,11 +67,7 @@ def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str,
     # Each attempt stages into its own new folder, so a retried batch never replaces an earlier attempt's files.
     staged = f"{state_root.rstrip('/')}/_staged/batch={batch_id}/attempt={uuid.uuid4().hex}"
     state.write.parquet(staged)
-    (
-        outcomes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(outcomes_path)
-    )
+    sinks.publish(outcomes.withColumn("batch_id", F.lit(batch_id).cast("long")), outcomes_path, ["batch_id"])
     new_state = spark.read.parquet(staged)
     previous = reply_state(base, state_root, batch_id).join(new_state.select("mar_codigo"), "mar_codigo", "left_anti")
     snapshots.publish(state_root, batch_id + 1, {STATE_TABLE: previous.unionByName(new_state.select(*STATE_COLUMNS))})
@@ -98,4 +95,4 @@ def start(
 
 
 def outcomes(spark: SparkSession, outcomes_path: str) -> DataFrame:
-    return spark.read.parquet(outcomes_path).select("seq", "label", "path", "matched", "applied")
+    return sinks.read_published(spark, outcomes_path, ["batch_id"]).select("seq", "label", "path", "matched", "applied")

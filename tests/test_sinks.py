@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicflow import jobs, load_tables
-from clinicflow.plans import attendance, campaigns, funnel, snapshot
+from clinicflow.plans import attendance, campaigns, funnel, sinks, snapshot
 from clinicflow.sources import snapshots
 from oracle import data_root
 
@@ -28,13 +28,15 @@ def test_campaign_rerun_adds_no_duplicates(spark, tmp_path):
     for _ in range(2):
         campaigns.run_reminder_campaign(t, runs, at, *paths)
         campaigns.run_survey_campaign(t, runs, at, *paths)
-    outbox = spark.read.parquet(paths[0])
+    outbox = sinks.read_published(spark, paths[0], ["campaign", "run_date"])
     n = outbox.count()
     assert n == outbox.select("message_id").distinct().count() > 0
     expected = campaigns.reminder_outbox(t, runs).count() + campaigns.daily_survey_run(t, runs).count()
     assert n == expected
-    summary = spark.read.parquet(paths[2])
+    summary = sinks.read_published(spark, paths[2], ["campaign", "run_date"])
     assert summary.count() == 14
+    # The first run's files are still there: the rerun added attempts and removed nothing.
+    assert spark.read.parquet(paths[2]).count() == 28
 
 
 def test_snapshot_publish_and_reread(spark, tmp_path):

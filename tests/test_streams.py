@@ -68,3 +68,17 @@ def test_request_logged_again_in_a_later_batch_is_skipped(spark, tmp_path):
         batch = jobs.apply_patient_actions if module is stream_actions else jobs.apply_message_replies
         want = sorted(tuple(r) for r in batch(spark, base).collect())
         assert got == want and len({r[0] for r in got}) == len(got)
+
+
+def test_retried_batch_is_read_once_and_keeps_both_attempts(spark, tmp_path):
+    from clinicflow import load_tables
+
+    root = data_root("sf0.001")
+    batch = spark.read.parquet(f"{root}/requisicoes.parquet")
+    state, out = str(tmp_path / "state"), str(tmp_path / "out")
+    for _ in range(2):
+        stream_actions.apply_batch(load_tables(spark, root), batch, 0, state, out)
+    got = stream_actions.outcomes(spark, out)
+    n = got.count()
+    assert n == got.select("seq").distinct().count() == jobs.apply_patient_actions(spark, root).count()
+    assert spark.read.parquet(out).count() == 2 * n

@@ -18,6 +18,9 @@ def test_export_round_trip(spark, tmp_path):
     back = jobs.confirmations_export(spark, root, out=str(tmp_path / "export"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, direct.collect()))
     assert any(p.name.startswith("data=") for p in (tmp_path / "export").iterdir())
+    # Exporting again publishes a new attempt; readers see each row once.
+    again = jobs.confirmations_export(spark, root, out=str(tmp_path / "export"))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, direct.collect()))
 
 
 def test_campaign_rerun_adds_no_duplicates(spark, tmp_path):

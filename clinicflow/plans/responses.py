@@ -51,6 +51,8 @@ def reminder_responses(t: Tables, runs: DataFrame | None = None) -> DataFrame:
     ``runs`` (column ``run_date``) defaults to every run the appointment
     table implies (:func:`all_runs`).
 
+    ``por_token`` and ``por_telefone`` split the answered appointments by how
+    their deciding reply matched (its token, or the sender's phone).
     ``taxa_resposta`` and ``taxa_confirmacao`` are the answered and
     confirmed shares of the reminded appointments, in percent rounded half
     up to one decimal. Runs that remind nobody are omitted.
@@ -58,21 +60,23 @@ def reminder_responses(t: Tables, runs: DataFrame | None = None) -> DataFrame:
     reminded = reminded_appointments(t, runs if runs is not None else all_runs(t))
     applied = replies.applied_replies(t.marcacao, replies.labelled_replies(t.requisicoes))
     daily = applied.groupBy("mar_codigo", F.to_date("received_at").alias("dia")).agg(
-        F.max(F.struct("seq", "label")).alias("last")
+        F.max(F.struct("seq", "label", "path")).alias("last")
     )
     in_window = (reminded["mar_codigo"] == daily["mar_codigo"]) & daily["dia"].between(reminded["run_date"], reminded["mar_data"])
     per_app = reminded.join(daily, in_window, "left").groupBy(reminded["run_date"], reminded["mar_codigo"]).agg(
         F.max("last").alias("last")
     )
-    label = F.col("last.label")
+    label, path = F.col("last.label"), F.col("last.path")
     per_run = per_app.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("lembretes"),
         F.count("last").alias("respondidos"),
         F.count_if(label == "confirmado").alias("confirmados"),
         F.count_if(label == "cancelado").alias("cancelados"),
+        F.count_if(path == "token").alias("por_token"),
+        F.count_if(path == "phone").alias("por_telefone"),
     )
     return per_run.select(
-        "run_date", "lembretes", "respondidos", "confirmados", "cancelados",
+        "run_date", "lembretes", "respondidos", "confirmados", "cancelados", "por_token", "por_telefone",
         percent_1dp(F.col("respondidos"), F.col("lembretes")).alias("taxa_resposta"),
         percent_1dp(F.col("confirmados"), F.col("lembretes")).alias("taxa_confirmacao"),
     )

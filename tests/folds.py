@@ -143,7 +143,7 @@ def fold_replies(requests, appointments):
                 if token is not None:
                     s["live_token"] = None
                 s["touched"] = True
-                s.setdefault("applied", []).append((seq, label, received_at))
+                s.setdefault("applied", []).append((seq, label, received_at, path))
                 applied += 1
         out[seq] = (label, path, matched, applied)
     return out, state

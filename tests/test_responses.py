@@ -37,7 +37,7 @@ def _model(root: str) -> dict:
     ts = [x["received_at"].replace(tzinfo=None) if x["received_at"] else None for x in req]
     _, state = folds.fold_replies([(x["seq"], t, x["rota"], x["corpo"]) for x, t in zip(req, ts)], apps)
     runs = {d - dt.timedelta(days=k) for r in m if (d := r["mar_data"]) for k in (1, 3)}
-    per_run = defaultdict(lambda: [0, 0, 0, 0])
+    per_run = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
     for r in m:
         if r["mar_cadastro"] is None or r["mar_ligou"] is None or r["mar_ligou"] == 2:
             continue
@@ -48,10 +48,12 @@ def _model(root: str) -> dict:
             c = per_run[run]
             c[0] += 1
             if events:
-                label = max(events)[1]
+                _, label, _, path = max(events)
                 c[1] += 1
                 c[2] += label == "confirmado"
                 c[3] += label == "cancelado"
+                c[4] += path == "token"
+                c[5] += path == "phone"
     return {run: (*c, _percent(c[1], c[0]), _percent(c[2], c[0])) for run, c in per_run.items()}
 
 

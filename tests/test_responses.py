@@ -92,3 +92,13 @@ def test_reply_daily_summary_equals_sequential_model(spark, scale):
     got = {(r.dia, r.label, r.path): (r.respostas, r.aplicadas, r.sem_agendamento)
            for r in responses.reply_daily_summary(load_tables(spark, root)).collect()}
     assert got == _reply_days(root)
+
+
+def test_reminder_responses_for_chosen_runs_equal_those_rows_of_every_run(spark):
+    from clinicflow import jobs
+
+    root = data_root("sf0.01")
+    first, last = dt.date(2024, 1, 8), dt.date(2024, 1, 19)
+    week = {tuple(r) for r in jobs.reminder_responses(spark, root, first=first, last=last).collect()}
+    every = {tuple(r) for r in jobs.reminder_responses(spark, root).collect() if first <= r.run_date <= last}
+    assert week == every and len(week) == 10

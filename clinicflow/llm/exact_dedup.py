@@ -77,7 +77,8 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_BYTES) -> DataFrame
         F.sum("n_docs").alias("group_size"),
         F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("first_id").isNull().alias("null"), "first_id"))["first_id"].alias("keep_id"),
     )
-    return keys.join(groups, ["hash", "digest"]).select(
+    # saved, so that the join below can split the keys of a text with very many copies
+    return keys.join(saved(groups, "text-groups"), ["hash", "digest"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )
 

@@ -76,7 +76,7 @@ def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def core_filter(repeated: DataFrame) -> np.ndarray:
     """A bitmap of the repeated cores, sixteen bits for each, up to ``2**MAX_FILTER_BITS`` bits in all."""
     bits = int(np.clip(np.ceil(np.log2(max(repeated.count(), 1))) + 4, 15, MAX_FILTER_BITS))
-    place = F.shiftrightunsigned("core", 64 - bits)
+    place = F.col("core").bitwiseAND((1 << bits) - 1)  # sampled hashes are small, so only their low bits are even
     parts = repeated.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(0x7FFF).alias("bit"))
     rows = parts.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
     bitmap = np.zeros(1 << (bits - 3), np.uint8)
@@ -86,7 +86,7 @@ def core_filter(repeated: DataFrame) -> np.ndarray:
 
 
 def _passes(bitmap: np.ndarray, cores: np.ndarray) -> np.ndarray:
-    place = cores >> np.uint64(64 - 3 - int(np.log2(len(bitmap))))
+    place = cores & np.uint64(8 * len(bitmap) - 1)
     return bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 != 0
 
 

@@ -21,14 +21,14 @@ from clinicflow.llm.shared import read_table, saved, text_of
 
 WINDOW = 10
 BLOCK_ROWS = 200_000
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
     """Runs of digits, letters and characters beyond ASCII, with A-Z in lower case."""
     ascii_only = F.octet_length(text) == F.length(text)
     lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
 def item_windows(items: DataFrame, size: int = WINDOW) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clinicflow.llm.shared import read_table, work_folder
 from clinicflow.llm.tokens import encoder, vocabulary_path
 
-BLOCK = 256
+BLOCK, LANES = 256, 32
 PAGE_TOKENS = 1 << 18
 PERCENTILE = 90
 END_ID = 2
@@ -29,15 +29,38 @@ PAGES = """shard int, page int, start long, doc_ids array<long>, lengths array<l
 PAGE_COLUMNS = [part.split()[0] for part in PAGES.split(",")]
 
 
+def _lanes(width: int) -> list[tuple[int, int, int]]:
+    """Where the bits of ``LANES`` values go in ``width`` 32-bit words: value, word and left shift."""
+    return [(i, word, i * width - 32 * word) for i in range(LANES) for word in range(i * width // 32, (i * width + width - 1) // 32 + 1)]
+
+
+def _bits_together(values: np.ndarray, width: int) -> np.ndarray:
+    """Rows of values in ``width`` bits each; every 32 values fill ``width`` words, across which rows run in lanes."""
+    lanes = (values & np.uint32((1 << width) - 1)).reshape(len(values), LANES, -1)
+    words = np.zeros((len(values), width, lanes.shape[2]), dtype="<u4")
+    for i, word, shift in _lanes(width):
+        words[:, word] |= lanes[:, i] << np.uint32(shift) if shift >= 0 else lanes[:, i] >> np.uint32(-shift)
+    return words.reshape(len(values), -1).view(np.uint8)
+
+
+def _bits_apart(data: np.ndarray, width: int) -> np.ndarray:
+    """The values that ``_bits_together`` packed."""
+    words = np.ascontiguousarray(data).view("<u4").reshape(len(data), width, -1)
+    lanes = np.zeros((len(data), LANES, words.shape[2]), dtype="<u4")
+    for i, word, shift in _lanes(width):
+        lanes[:, i] |= words[:, word] >> np.uint32(shift) if shift >= 0 else words[:, word] << np.uint32(-shift)
+    return (lanes & np.uint32((1 << width) - 1)).reshape(len(data), -1)
+
+
 def pack_blocks(ids: np.ndarray) -> tuple[bytes, ...]:
     """Minimums, widths, block starts, packed bits, exception places and values of uint32 ids."""
     blocks = -(-len(ids) // BLOCK)
-    values = np.resize(ids[-1:], blocks * BLOCK).astype("<u4") if len(ids) else np.empty(0, "<u4")
+    values = np.full(blocks * BLOCK, ids[-1] if len(ids) else 0, dtype="<u4")
     values[: len(ids)] = ids
     values = values.reshape(blocks, BLOCK)
     minimums = values.min(axis=1) if blocks else np.empty(0, "<u4")
     rests = values - minimums[:, None]
-    usual = np.percentile(rests, PERCENTILE, axis=1, method="lower") if blocks else np.empty(0)
+    usual = np.partition(rests, BLOCK * PERCENTILE // 100, axis=1)[:, BLOCK * PERCENTILE // 100]
     widths = np.ceil(np.log2(usual + 1.0)).astype(np.uint8)
     large = rests >> np.minimum(widths, 31)[:, None].astype("<u4") != 0
     large[widths >= 32] = False
@@ -46,8 +69,7 @@ def pack_blocks(ids: np.ndarray) -> tuple[bytes, ...]:
     packed = np.empty(starts[-1], dtype=np.uint8)
     for width in np.unique(widths[widths > 0]):
         rows = np.flatnonzero(widths == width)
-        bits = np.unpackbits(rests[rows].view(np.uint8).reshape(len(rows), BLOCK, 4), axis=2, bitorder="little")[:, :, :width]
-        packed[starts[rows][:, None] + np.arange(int(width) * BLOCK // 8)] = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little")
+        packed[starts[rows][:, None] + np.arange(int(width) * BLOCK // 8)] = _bits_together(rests[rows], int(width))
     return minimums.tobytes(), widths.tobytes(), starts[:-1].astype("<i8").tobytes(), packed.tobytes(), places.tobytes(), exceptions.tobytes()
 
 
@@ -57,10 +79,7 @@ def unpack_blocks(n: int, minimums: bytes, widths: bytes, starts: bytes, packed:
     values = np.zeros((len(low), BLOCK), dtype="<u4")
     for width in np.unique(width_of[width_of > 0]):
         rows = np.flatnonzero(width_of == width)
-        bits = np.unpackbits(data[begin[rows][:, None] + np.arange(int(width) * BLOCK // 8)], axis=1, bitorder="little")
-        whole = np.zeros((len(rows), BLOCK, 32), dtype=np.uint8)
-        whole[:, :, :width] = bits.reshape(len(rows), BLOCK, width)
-        values[rows] = np.packbits(whole, axis=2, bitorder="little").view("<u4")[:, :, 0]
+        values[rows] = _bits_apart(data[begin[rows][:, None] + np.arange(int(width) * BLOCK // 8)], int(width))
     values.reshape(-1)[np.frombuffer(places, "<u4")] = np.frombuffer(exceptions, "<u4")
     return (values + low[:, None]).reshape(-1)[:n]
 

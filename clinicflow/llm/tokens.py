@@ -49,7 +49,7 @@ class WordEncoder(dict):
         tails = {w[len(stem) :] for w, stem in parts.items()}
         simple, other = [], []
         for word in ((words - parts.keys()) | set(parts.values()) | tails) - self.keys():
-            (simple if word.isalpha() or _needs_no_normalising(word.decode()) else other).append(word)
+            (simple if word.isalpha() and word.islower() or _needs_no_normalising(word.decode()) else other).append(word)
         lines = [b" ".join(simple[i : i + 256]).decode() for i in range(0, len(simple), 256)]
         ids = np.concatenate([np.empty(0, "<u4"), *(np.array(e.ids, "<u4") for e in self.letters.encode_batch_fast(lines, add_special_tokens=False))])
         data, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()

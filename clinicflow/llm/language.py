@@ -55,10 +55,10 @@ def trigram_vectors(codes: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _bundles(dimensions: int):
-    """Per batch and language, the sum of the training texts' vectors."""
+    """Per language and about a thousand texts, the sum of their vectors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
             by_language: dict[str, list[np.ndarray]] = {}
             for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by_language.setdefault(language, []).append(trigrams(text))

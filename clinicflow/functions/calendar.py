@@ -34,7 +34,7 @@ def minutes_of_day(time_text: Column) -> Column:
     """60*h + m from the leading integers before and after the first ':'.
 
     A missing or non-numeric part counts 0 ('08x' gives 480); NULL or empty
-    text gives 0.
+    text gives 0, and so do numbers too large for a time.
     """
     hour_part = F.split_part(time_text, F.lit(":"), F.lit(1))
     minute_part = F.split_part(time_text, F.lit(":"), F.lit(2))
@@ -43,7 +43,7 @@ def minutes_of_day(time_text: Column) -> Column:
         # Leading integer as a lenient parser reads it: optional blanks and sign.
         return F.coalesce(F.regexp_extract(part, r"^\s*([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
 
-    return F.coalesce(lead(hour_part) * 60 + lead(minute_part), F.lit(0))
+    return F.coalesce(F.try_add(F.try_multiply(lead(hour_part), F.lit(60)), lead(minute_part)), F.lit(0))
 
 
 def hhmm(minutes: Column) -> Column:

@@ -103,6 +103,9 @@ def reconcile_contact_ids(created: DataFrame, receipts: DataFrame) -> DataFrame:
 def update_contact_fields(contacts: DataFrame, messages: DataFrame) -> DataFrame:
     """Contacts with every message's fields written onto them, the last write winning per key.
 
+    Of contacts that share a phone, the one that messages resolve to (the lowest
+    id) gets the fields.
+
     Writes are ordered by run date, campaign and source row. The per-key
     reduction is a partial aggregate, so a phone with many messages is
     merged without collecting its messages anywhere.
@@ -112,7 +115,9 @@ def update_contact_fields(contacts: DataFrame, messages: DataFrame) -> DataFrame
     )
     latest = writes.groupBy("phone", "key").agg(F.max_by("value", "_order").alias("value"))
     merged_new = latest.groupBy("phone").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_new"))
-    c = contacts.join(merged_new, "phone", "left")
+    chosen = contacts.groupBy("phone").agg(F.min("contact_id").alias("_id"))
+    merged_new = merged_new.join(chosen, "phone").withColumnRenamed("phone", "_phone")
+    c = contacts.join(merged_new, (F.col("phone") == F.col("_phone")) & F.col("contact_id").eqNullSafe(F.col("_id")), "left")
     return c.select(
         *[
             F.when(F.col("_new").isNull(), F.col("fields"))

@@ -42,7 +42,7 @@ def is_json_object(body: Column) -> Column:
 def integer_text(raw: Column) -> Column:
     """A whole number written as JSON number or numeric text, else NULL."""
     t = F.trim(raw)
-    return F.when(t.rlike(r"^-?[0-9]{1,18}$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^-?[0-9]+(\.0+)?$"), F.split_part(t, F.lit("."), F.lit(1)).try_cast("long"))
 
 
 def replies(requests: DataFrame) -> DataFrame:

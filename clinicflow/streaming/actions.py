@@ -69,7 +69,8 @@ def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str,
     outcomes = transitions.replay_requests(t, reqs).withColumn("batch_id", F.lit(batch_id).cast("long"))
     attempt = sinks.publish(outcomes, outcomes_path, ["batch_id"])
     # Continue from the written outcomes: the lineage is cut and a lost task re-reads files.
-    written = spark.read.parquet(outcomes_path).where((F.col("batch_id") == batch_id) & (F.col(sinks.ATTEMPT) == attempt))
+    # The declared schema also reads a folder that has no rows yet.
+    written = spark.read.schema(outcomes.schema.add(sinks.ATTEMPT, "string")).parquet(outcomes_path).where((F.col("batch_id") == batch_id) & (F.col(sinks.ATTEMPT) == attempt))
     touched = written.where(F.col("status_after").isNotNull()).groupBy(F.col("codigo").alias("mar_codigo")).agg(
         F.max_by("status_after", "seq").cast("int").alias("mar_ligou")
     )

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.plans import (
-    appointments, attendance, availability, campaigns, catalog, cleansing, funnel, messages, patients, replies, reports, responses, sinks, snapshot, transitions,
+    appointments, attendance, availability, campaigns, catalog, cleansing, conflicts, current, funnel, messages, patients,
+    provider, reminders, replies, reports, responses, sinks, snapshot, transitions,
 )
-from clinicflow.session import checkpoint_dir
+from clinicflow.session import output_folder
 from clinicflow.sources import snapshots
 from clinicflow.sources.tables import load_tables
 
@@ -128,11 +129,11 @@ def page_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -
 
 
 def confirmations_export(spark: SparkSession, root: str, as_of: dt.date = AS_OF, out: str | None = None, **kw) -> DataFrame:
-    """The unpaged confirmation list; with ``out``, written as JSON by date and read back."""
+    """The unpaged confirmation list, written as JSON by date and read back."""
     df = appointments.confirmations_export(load_tables(spark, root), as_of, **kw)
-    if out is None:
-        return df
-    return sinks.export_json(df, out, partition_by=["data"])
+    first, last = funnel.date_range(as_of, kw.get("start"), kw.get("end"), funnel.METRICS_LOOKBACK_DAYS)
+    days = campaigns.run_dates(spark, first, last).withColumnRenamed("run_date", "data")
+    return sinks.export_json(df, out or output_folder(spark, "confirmations", root), ["data"], covers=days)
 
 
 # Catalogs ---------------------------------------------------------------------
@@ -226,57 +227,71 @@ def campaign_summary(spark: SparkSession, root: str, first: dt.date = campaigns.
     return campaigns.campaign_summary(load_tables(spark, root), _runs(spark, first, last))
 
 
+def _campaign_paths(spark: SparkSession, root: str, out: str | None) -> list[str]:
+    folder = out or output_folder(spark, "campaigns", root)
+    return [f"{folder}/{name}" for name in ("outbox", "audit", "runs")]
+
+
 def daily_reminder_run(
     spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN,
-    template: str = campaigns.REMINDER_TEMPLATE,
+    template: str = campaigns.REMINDER_TEMPLATE, out: str | None = None,
 ) -> DataFrame:
-    return campaigns.daily_reminder_run(load_tables(spark, root), _runs(spark, first, last), template)
+    """The reminder messages of each run date, published with their audit log and run summaries."""
+    return campaigns.run_reminder_campaign(
+        load_tables(spark, root), _runs(spark, first, last), dt.datetime.now(dt.timezone.utc), *_campaign_paths(spark, root, out), template
+    )
 
 
 def daily_survey_run(
     spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN,
-    template: str = campaigns.SURVEY_TEMPLATE,
+    template: str = campaigns.SURVEY_TEMPLATE, out: str | None = None,
 ) -> DataFrame:
-    return campaigns.daily_survey_run(load_tables(spark, root), _runs(spark, first, last), template)
+    """The survey invitations of each run date, published with their audit log and run summaries."""
+    return campaigns.run_survey_campaign(
+        load_tables(spark, root), _runs(spark, first, last), dt.datetime.now(dt.timezone.utc), *_campaign_paths(spark, root, out), template
+    )
 
 
 # State changes ------------------------------------------------------------------
+# Each job writes the tables it changes below ``out``, by default the session's
+# shared folder, and returns one outcome per request.
 
-def parse_action_requests(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
-    """Screened patient-action requests; with ``quarantine_path`` the rejects are also kept there."""
-    df = transitions.parse_action_requests(load_tables(spark, root))
-    if quarantine_path is not None:
-        transitions.quarantine(df.where(df["reject_reason"].isNotNull()), quarantine_path)
-    return df
+def parse_action_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Screened patient-action requests; the rejected ones are also kept apart with their reason."""
+    return transitions.quarantine(
+        transitions.parse_action_requests(load_tables(spark, root)), out or output_folder(spark, "action-requests", root)
+    )
 
 
-def apply_patient_actions(spark: SparkSession, root: str) -> DataFrame:
-    return transitions.apply_patient_actions(load_tables(spark, root))
+def apply_patient_actions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = load_tables(spark, root)
+    done = transitions.publish_actions(t, transitions.action_outcomes(t), out or output_folder(spark, "patient-actions", root))
+    return done.select(*transitions.OUTCOME_COLUMNS)
 
 
-def reset_status(spark: SparkSession, root: str) -> DataFrame:
-    return transitions.reset_status(load_tables(spark, root))
+def reset_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = load_tables(spark, root)
+    done = transitions.publish_actions(t, transitions.reset_outcomes(t), out or output_folder(spark, "status-resets", root))
+    return done.select("seq", "codigo", "outcome", "status_before", "status_after")
 
 
-def cancel_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return transitions.cancel_bookings(load_tables(spark, root))
+def cancel_bookings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = load_tables(spark, root)
+    done = transitions.publish_bookings(t, transitions.booking_outcomes(t), out or output_folder(spark, "cancelled-bookings", root))
+    return done.select("seq", "booking_id", "outcome", "slot_freed")
 
 
-def ingest_snapshot(spark: SparkSession, root: str, out: str | None = None, version: int | None = None) -> DataFrame:
-    """Publish a typed, decoded snapshot of every table and report the row counts.
+def current_appointments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The appointment table after every logged action, reset and messaging reply."""
+    return current.publish_current(load_tables(spark, root), out or output_folder(spark, "current-appointments", root))
 
-    Without ``out``, the snapshot goes under the session's shared checkpoint
-    folder when one is set; with neither, the report is computed without
-    writing.
-    """
-    t = load_tables(spark, root)
-    target = out or (f"{checkpoint_dir(spark).rstrip('/')}/clinicflow-snapshots" if checkpoint_dir(spark) else None)
-    if target is None:
-        return snapshot.ingest_report(t)
+
+def ingest_snapshot(spark: SparkSession, root: str, out: str | None = None, version: int | None = None) -> DataFrame:
+    """Publish a typed, decoded snapshot of every table (the next version by default) and report the row counts."""
+    target = out or output_folder(spark, "snapshots", root)
     if version is None:
-        latest = snapshots.latest_version(spark, target)
-        version = 1 if latest is None else latest + 1
-    return snapshot.ingest_snapshot(t, target, version)
+        version = (snapshots.latest_version(spark, target) or 0) + 1
+    return snapshot.ingest_snapshot(load_tables(spark, root), target, version)
 
 
 def apply_message_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -326,3 +341,42 @@ def reply_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
     """Patient codes sharing a cleaned CPF or document, or a normalised name, with another code."""
     return patients.duplicate_patients(load_tables(spark, root))
+
+
+# Reminders and what came of them ----------------------------------------------------
+
+def close_reminder_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One outcome per reminder message from the delivery receipts; sent appointments are marked."""
+    return provider.close_reminder_runs(load_tables(spark, root), out or output_folder(spark, "reminder-runs", root))
+
+
+def refresh_contacts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The contact book after the reminder runs."""
+    return provider.refresh_contacts(load_tables(spark, root), out or output_folder(spark, "contact-book", root))
+
+
+def confirmations_after_send(spark: SparkSession, root: str) -> DataFrame:
+    """Sent reminders and the confirmations that followed them, per appointment day and doctor."""
+    return reminders.confirmations_after_send(load_tables(spark, root))
+
+
+def reminder_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed, cancelled and missed appointments with a reminder against those without."""
+    return reminders.reminder_effect(load_tables(spark, root))
+
+
+def no_show_risk(spark: SparkSession, root: str, cutoff: dt.date = reminders.RISK_CUTOFF) -> DataFrame:
+    """The estimated chance that each appointment from ``cutoff`` on is missed."""
+    return reminders.no_show_risk(load_tables(spark, root), cutoff)
+
+
+# Clashes ------------------------------------------------------------------------------
+
+def schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Live appointments at a doctor's taken time or outside the working hours."""
+    return conflicts.schedule_conflicts(load_tables(spark, root))
+
+
+def slot_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Slots whose free flag contradicts their bookings."""
+    return conflicts.slot_audit(load_tables(spark, root))

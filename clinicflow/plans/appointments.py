@@ -32,9 +32,9 @@ CONFIRMATION_COLUMNS = [
 
 def with_names(t: Tables, df: DataFrame) -> DataFrame:
     """Add trimmed doctor, site and specialty names (NULL when unmatched)."""
-    med = t.dim("medico").select(F.col("med_codigo").alias("mar_medico"), F.trim("med_nome").alias("medico_nome"))
-    loc = t.dim("unidade").select(F.col("loc_codigo").alias("mar_local"), F.trim("loc_nome").alias("local_nome"))
-    esp = t.dim("especialidade").select(F.col("esp_codigo").alias("mar_esp"), F.trim("esp_nome").alias("esp_nome"))
+    med = t.medico.select(F.col("med_codigo").alias("mar_medico"), F.trim("med_nome").alias("medico_nome"))
+    loc = t.unidade.select(F.col("loc_codigo").alias("mar_local"), F.trim("loc_nome").alias("local_nome"))
+    esp = t.especialidade.select(F.col("esp_codigo").alias("mar_esp"), F.trim("esp_nome").alias("esp_nome"))
     return df.join(med, "mar_medico", "left").join(loc, "mar_local", "left").join(esp, "mar_esp", "left")
 
 
@@ -76,14 +76,14 @@ def appointment_details(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     """
     keys = keys if keys is not None else action_codes(t)
     m = t.marcacao.join(keys.select(F.col("codigo").alias("mar_codigo")), "mar_codigo", "inner")
-    med = t.dim("medico").select(F.col("med_codigo").alias("mar_medico"), F.trim("med_nome").alias("medico"))
-    loc = t.dim("unidade").select(
+    med = t.medico.select(F.col("med_codigo").alias("mar_medico"), F.trim("med_nome").alias("medico"))
+    loc = t.unidade.select(
         F.col("loc_codigo").alias("mar_local"),
         F.trim("loc_nome").alias("local_nome"),
         F.trim("loc_endereco").alias("local_endereco"),
         F.trim("loc_mapa").alias("local_mapa"),
     )
-    esp = t.dim("especialidade").select(F.col("esp_codigo").alias("mar_esp"), F.trim("esp_nome").alias("especialidade"))
+    esp = t.especialidade.select(F.col("esp_codigo").alias("mar_esp"), F.trim("esp_nome").alias("especialidade"))
     found = (
         m.join(med, "mar_medico", "left").join(loc, "mar_local", "left").join(esp, "mar_esp", "left")
         .select(

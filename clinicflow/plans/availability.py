@@ -40,9 +40,16 @@ def schedule_config(t: Tables, doctors: DataFrame, site: int | None = None) -> D
     )
 
 
-def occupied_slots(t: Tables, site: int | None = None, doctor_dates: DataFrame | None = None) -> DataFrame:
-    """Distinct booked HH:MM per doctor and date, in any status ('' for a missing time)."""
+def occupied_slots(
+    t: Tables, site: int | None = None, doctor_dates: DataFrame | None = None, days: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
+    """Distinct booked HH:MM per doctor and date, in any status ('' for a missing time).
+
+    ``days``, the first and last day wanted, lets the scan skip all others.
+    """
     m = t.marcacao.where(F.col("mar_medico").isNotNull())
+    if days is not None:
+        m = m.where(F.col("mar_data").between(*map(F.lit, days)))
     if site is not None:
         m = m.where(F.col("mar_local") == F.lit(site))
     if doctor_dates is not None:
@@ -54,15 +61,15 @@ def occupied_slots(t: Tables, site: int | None = None, doctor_dates: DataFrame |
     return m.select("mar_medico", "mar_data", hora.alias("hora")).distinct()
 
 
-def _blocks(t: Tables, site: int | None) -> DataFrame:
-    a = t.dim("agenda")
+def weekly_blocks(t: Tables, site: int | None) -> DataFrame:
+    a = t.agenda
     if site is not None:
         a = a.where(F.col("age_local") == F.lit(site))
     step = F.coalesce(F.nullif(F.col("age_int"), F.lit(0)), F.lit(DEFAULT_STEP))
     return a.select(
         F.col("age_medico").alias("medico_id"),
         F.col("age_local").alias("local"),
-        F.upper(F.trim("age_dia")).alias("weekday"),
+        F.upper(F.rtrim("age_dia")).alias("weekday"),
         minutes_of_day(F.rtrim("age_inicio")).alias("start_min"),
         minutes_of_day(F.rtrim("age_fim")).alias("end_min"),
         step.alias("step"),
@@ -75,12 +82,12 @@ def _slot_minutes() -> F.Column:
     return F.when(ok, F.sequence(s, e - k, k)).otherwise(F.array().cast("array<int>"))
 
 
-def _free(t: Tables, block_days: DataFrame, site: int | None) -> DataFrame:
+def _free(t: Tables, block_days: DataFrame, site: int | None, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Slots of (block, date) rows minus the booked times of the same doctor and date."""
     slots = block_days.select(
         "medico_id", "data", "local", "start_min", F.explode(_slot_minutes()).alias("minute")
     ).withColumn("hora", hhmm(F.col("minute")))
-    taken = occupied_slots(t, site, block_days.select("medico_id", "data").distinct()).select(
+    taken = occupied_slots(t, site, block_days.select("medico_id", "data").distinct(), days).select(
         F.col("mar_medico").alias("medico_id"), F.col("mar_data").alias("data"), "hora"
     )
     return slots.join(taken, ["medico_id", "data", "hora"], "left_anti")
@@ -89,7 +96,7 @@ def _free(t: Tables, block_days: DataFrame, site: int | None) -> DataFrame:
 def free_slots(t: Tables, doctor_dates: DataFrame, site: int | None = None) -> DataFrame:
     """Free times for the requested (``medico_id``, ``data``) pairs, one row per block and time."""
     pairs = doctor_dates.select("medico_id", "data").distinct().withColumn("weekday", weekday_name(F.col("data")))
-    block_days = pairs.join(_blocks(t, site), ["medico_id", "weekday"], "inner")
+    block_days = pairs.join(weekly_blocks(t, site), ["medico_id", "weekday"], "inner")
     return _free(t, block_days, site).select("medico_id", "data", "hora", "local", F.lit("AGENDA").alias("fonte"))
 
 
@@ -110,12 +117,12 @@ def free_slots_horizon(
     block start, then time. A day holds at most a day's worth of slots per
     block, so the per-day list is small and bounded.
     """
-    blocks = _blocks(t, site)
+    blocks = weekly_blocks(t, site)
     if doctors is not None:
         blocks = blocks.join(doctors.select("medico_id"), "medico_id", "left_semi")
     spine = date_spine(t.spark, as_of, days)
     block_days = blocks.join(F.broadcast(spine), "weekday", "inner")
-    free = _free(t, block_days, site)
+    free = _free(t, block_days, site, (as_of, as_of + dt.timedelta(days=max(0, int(days) - 1))))
     nested = free.groupBy("medico_id", "data").agg(
         F.sort_array(F.collect_list(F.struct("start_min", "minute", "local", "hora"))).alias("s")
     )
@@ -145,11 +152,11 @@ def slot_utilisation(
     start = start or as_of - dt.timedelta(days=UTILISATION_LOOKBACK_DAYS)
     end = end or as_of
     spine = date_spine(t.spark, start, (end - start).days + 1)
-    block_days = _blocks(t, site).join(F.broadcast(spine), "weekday", "inner")
+    block_days = weekly_blocks(t, site).join(F.broadcast(spine), "weekday", "inner")
     slots = block_days.select(
         "medico_id", "data", "local", F.explode(_slot_minutes()).alias("minute")
     ).withColumn("hora", hhmm(F.col("minute")))
-    taken = occupied_slots(t, site, block_days.select("medico_id", "data").distinct()).select(
+    taken = occupied_slots(t, site, block_days.select("medico_id", "data").distinct(), (start, end)).select(
         F.col("mar_medico").alias("medico_id"), F.col("mar_data").alias("data"), "hora", F.lit(True).alias("_booked")
     )
     per = slots.join(taken, ["medico_id", "data", "hora"], "left").groupBy("medico_id", "local").agg(
@@ -176,7 +183,7 @@ def _minutes_sql(c: str) -> str:
 
 def blocks_sql() -> str:
     return f"""
-SELECT age_medico AS medico_id, age_local AS local, upper(trim(age_dia, ' ')) AS weekday,
+SELECT age_medico AS medico_id, age_local AS local, upper(rtrim(age_dia, ' ')) AS weekday,
        {_minutes_sql("rtrim(age_inicio, ' ')")} AS start_min, {_minutes_sql("rtrim(age_fim, ' ')")} AS end_min,
        coalesce(nullif(age_int, 0), 15) AS step
 FROM agenda

@@ -21,7 +21,7 @@ from clinicflow.functions.names import DEFAULT_PATIENT_NAME, clean_patient_name,
 from clinicflow.functions.phones import messaging_phone, phone_is_valid
 from clinicflow.functions.text import default_if_blank, trim_ws
 from clinicflow.plans import sqltext as sq
-from clinicflow.plans.sinks import write_parquet
+from clinicflow.plans.sinks import staged, write_parquet
 from clinicflow.plans.appointments import LIST_COLUMNS, appointment_rows, with_names
 from clinicflow.sources.tables import Tables
 
@@ -74,6 +74,17 @@ def targets(runs: DataFrame, rule) -> DataFrame:
     return r.select("run_date", F.explode(rule(F.col("run_date"))).alias("target_date"))
 
 
+def on_target_days(facts: DataFrame, runs: DataFrame, rule, date_col: str) -> DataFrame:
+    """``facts`` dated on a target day of some run, once per such run, with its ``run_date``.
+
+    The run dates, one row a day, are read first for the earliest and latest
+    target day: with these two bounds the scan skips all other history.
+    """
+    days = targets(runs, rule).withColumnRenamed("target_date", date_col)
+    first, last = days.agg(F.min(date_col), F.max(date_col)).first()
+    return facts.where(F.col(date_col).between(F.lit(first).cast("date"), F.lit(last).cast("date"))).join(days, date_col, "inner")
+
+
 def _eligible(m: DataFrame, excluded: tuple[int, ...]) -> DataFrame:
     s = F.col("mar_ligou")
     return m.where(F.col("mar_cadastro").isNotNull() & s.isNotNull() & ~s.isin(list(excluded)))
@@ -89,8 +100,7 @@ def reminder_audience(t: Tables, runs: DataFrame, excluded: tuple[int, ...] = RE
     NULL statuses are skipped, as are the excluded codes (2 by default);
     cancelled and confirmed appointments are reminded too.
     """
-    tg = targets(runs, reminder_target_dates).select("run_date", F.col("target_date").alias("mar_data"))
-    hit = _eligible(t.marcacao, excluded).join(tg, "mar_data", "inner")
+    hit = on_target_days(_eligible(t.marcacao, excluded), runs, reminder_target_dates, "mar_data")
     rows = _listing(t, hit, "run_date")
     return rows.select("run_date", F.col("mar_data").alias("target_date"), *LIST_COLUMNS, "_hora_raw").orderBy(
         "run_date", "target_date", F.col("_hora_raw").asc_nulls_first(), "mar_codigo"
@@ -178,6 +188,10 @@ def route_templates(t: Tables, as_of: dt.date, clinic_name: str = CLINIC_NAME, d
     )
 
 
+def _surveyed_visits(t: Tables, runs: DataFrame) -> DataFrame:
+    return on_target_days(t.mov.where(F.col("mov_status") == ATTENDED), runs, survey_covered_dates, "mov_data")
+
+
 def survey_audience(t: Tables, runs: DataFrame) -> DataFrame:
     """Attended visits per run date with their patient's trimmed name and phone.
 
@@ -187,10 +201,7 @@ def survey_audience(t: Tables, runs: DataFrame) -> DataFrame:
     with an anti join on the visit key. A left outer join would instead have
     to broadcast or shuffle the whole patient table.
     """
-    tg = targets(runs, survey_covered_dates).select("run_date", F.col("target_date").alias("mov_data"))
-    visits = t.mov.where(F.col("mov_status") == ATTENDED).join(tg, "mov_data", "inner").select(
-        "run_date", "mov_codigo", "mov_data", "mov_status", "mov_paciente"
-    )
+    visits = _surveyed_visits(t, runs).select("run_date", "mov_codigo", "mov_data", "mov_status", "mov_paciente")
     pac = t.paciente.select(
         F.col("pac_codigo").alias("mov_paciente"),
         F.trim("pac_nome").alias("nome_paciente"),
@@ -215,6 +226,7 @@ def survey_invitations(audience: DataFrame) -> DataFrame:
         phone.alias("platform_id"),
         default_if_blank(trim_ws(F.col("nome_paciente")), DEFAULT_PATIENT_NAME).alias("contact_name"),
         _map(("DATA", br_date(F.col("mov_data")))).alias("fields"),
+        F.col("mov_data").alias("target_date"),
         F.lit(CLOSE_SESSION_CAMPAIGN).alias("close_session"),
         F.when(~phone_is_valid(phone), F.lit("bad_phone")).alias("reject_reason"),
     )
@@ -222,7 +234,7 @@ def survey_invitations(audience: DataFrame) -> DataFrame:
 
 def survey_messages(audience: DataFrame) -> DataFrame:
     """Accepted survey invitations (usable phone)."""
-    return survey_invitations(audience).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    return survey_invitations(audience).where(F.col("reject_reason").isNull()).drop("reject_reason", "target_date")
 
 
 def survey_rejects(audience: DataFrame) -> DataFrame:
@@ -248,8 +260,9 @@ def campaign_summary(t: Tables, runs: DataFrame) -> DataFrame:
 
     The collected date set per run holds at most two dates.
     """
-    rem = _summary(runs, reminder_audience(t, runs), REMINDER, reminder_target_dates, "target_date")
-    sur = _summary(runs, survey_audience(t, runs), SURVEY, survey_covered_dates, "mov_data")
+    reminded = on_target_days(_eligible(t.marcacao, REMINDER_EXCLUDED_STATUSES), runs, reminder_target_dates, "mar_data")
+    rem = _summary(runs, reminded, REMINDER, reminder_target_dates, "mar_data")
+    sur = _summary(runs, _surveyed_visits(t, runs), SURVEY, survey_covered_dates, "mov_data")
     return rem.unionByName(sur).orderBy("campaign", "run_date")
 
 
@@ -271,8 +284,12 @@ def reminder_outbox(t: Tables, runs: DataFrame, template: str = REMINDER_TEMPLAT
     audit ``outcome``: bad_phone, bad_name (sent with the default name) or
     queued.
     """
-    tg = targets(runs, reminder_target_dates).select("run_date", F.col("target_date").alias("mar_data"))
-    hit = _eligible(t.marcacao, REMINDER_EXCLUDED_STATUSES).join(tg, "mar_data", "inner")
+    hit = on_target_days(_eligible(t.marcacao, REMINDER_EXCLUDED_STATUSES), runs, reminder_target_dates, "mar_data")
+    return composed_reminders(t, hit, template)
+
+
+def composed_reminders(t: Tables, hit: DataFrame, template: str = REMINDER_TEMPLATE) -> DataFrame:
+    """The reminder message of each appointment and ``run_date`` in ``hit``."""
     rows = with_names(
         t, hit.select("run_date", "mar_codigo", "mar_data", "mar_hora", "mar_nome", "mar_telefone", "mar_esp", "mar_medico", "mar_local")
     )
@@ -288,6 +305,7 @@ def reminder_outbox(t: Tables, runs: DataFrame, template: str = REMINDER_TEMPLAT
         clean_patient_name(F.col("mar_nome")).alias("contact_name"),
         name_reject_reason(F.col("mar_nome")).alias("name_reason"),
         reminder_fields(hora).alias("fields"),
+        F.col("mar_data").alias("target_date"),
         F.coalesce(hora, F.lit("")).alias("_hora"),
     )
     return built.select(
@@ -322,22 +340,15 @@ def survey_outbox(t: Tables, runs: DataFrame, template: str = SURVEY_TEMPLATE) -
         "close_session",
         F.lit("text").alias("type"),
         F.lit(1).alias("is_hsm"),
+        "target_date",
         "reject_reason",
     )
 
 
-def daily_reminder_run(t: Tables, runs: DataFrame, template: str = REMINDER_TEMPLATE) -> DataFrame:
-    """The reminder messages of each run date (the outbox content, audit columns left out)."""
-    return reminder_outbox(t, runs, template).select(
-        "message_id", "campaign", "run_date", "source_id", "platform_id", "phone_valid", "contact_name", "fields"
-    )
-
-
-def daily_survey_run(t: Tables, runs: DataFrame, template: str = SURVEY_TEMPLATE) -> DataFrame:
-    """The accepted survey invitations of each run date; bad phones only reach the audit log."""
-    return survey_outbox(t, runs, template).where(F.col("reject_reason").isNull()).select(
-        "message_id", "campaign", "run_date", "source_id", "platform_id", "contact_name", "fields"
-    )
+REMINDER_RUN_COLUMNS = [
+    "message_id", "campaign", "run_date", "source_id", "platform_id", "phone_valid", "contact_name", "fields",
+]
+SURVEY_RUN_COLUMNS = [c for c in REMINDER_RUN_COLUMNS if c != "phone_valid"]
 
 
 def audit_rows(outbox: DataFrame, logged_at: dt.datetime, outcome: Column, detail: Column) -> DataFrame:
@@ -361,37 +372,45 @@ def write_campaign_run(
     Every table is partitioned by campaign and run date and published (see
     :mod:`clinicflow.plans.sinks`): rerunning a day adds a new attempt that
     ``sinks.read_published`` returns instead of the old one, so readers never
-    see a message or a log line twice and no file is removed.
+    see a message or a log line twice and no file is removed. ``summary`` has
+    a row for every run, so a rerun without messages empties its day.
     """
-    write_parquet(outbox.select(*OUTBOX_COLUMNS), outbox_path, ["campaign", "run_date"])
-    write_parquet(audit, audit_path, ["campaign", "run_date"])
-    write_parquet(summary, summary_path, ["campaign", "run_date"])
+    days = ["campaign", "run_date"]
+    write_parquet(summary, summary_path, days)
+    write_parquet(outbox.select(*OUTBOX_COLUMNS), outbox_path, days, covers=summary)
+    write_parquet(audit, audit_path, days, covers=summary)
 
 
 def run_reminder_campaign(
     t: Tables, runs: DataFrame, logged_at: dt.datetime, outbox_path: str, audit_path: str, summary_path: str,
     template: str = REMINDER_TEMPLATE,
-) -> None:
-    """Build and publish the reminder runs: outbox, one audit row per message, run summary."""
-    ob = reminder_outbox(t, runs, template)
+) -> DataFrame:
+    """Build and publish the reminder runs: outbox, one audit row per message, run summary.
+
+    Returns the messages, those with an unusable phone included.
+    """
+    ob = staged(reminder_outbox(t, runs, template), outbox_path)
     audit = audit_rows(ob, logged_at, F.col("outcome"), F.col("platform_id"))
-    summary = _summary(runs, reminder_audience(t, runs), REMINDER, reminder_target_dates, "target_date")
+    summary = _summary(runs, ob, REMINDER, reminder_target_dates, "target_date")
     write_campaign_run(ob, audit, summary, outbox_path, audit_path, summary_path)
+    return ob.select(*REMINDER_RUN_COLUMNS)
 
 
 def run_survey_campaign(
     t: Tables, runs: DataFrame, logged_at: dt.datetime, outbox_path: str, audit_path: str, summary_path: str,
     template: str = SURVEY_TEMPLATE,
-) -> None:
-    """Build and publish the survey runs: accepted invitations, rejected phones in the audit log."""
-    ob = survey_outbox(t, runs, template)
+) -> DataFrame:
+    """Build and publish the survey runs: accepted invitations, rejected phones in the audit log.
+
+    Returns the accepted invitations.
+    """
+    ob = staged(survey_outbox(t, runs, template), outbox_path)
     accepted = ob.where(F.col("reject_reason").isNull())
     rejected = ob.where(F.col("reject_reason").isNotNull())
     audit = audit_rows(rejected, logged_at, F.col("reject_reason"), F.col("platform_id"))
-    summary = _summary(runs, survey_audience(t, runs), SURVEY, survey_covered_dates, "mov_data")
+    summary = _summary(runs, ob, SURVEY, survey_covered_dates, "target_date")
     write_campaign_run(accepted, audit, summary, outbox_path, audit_path, summary_path)
-
-
+    return accepted.select(*SURVEY_RUN_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the runs of 15-21 January 2024.

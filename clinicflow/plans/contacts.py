@@ -100,6 +100,12 @@ def reconcile_contact_ids(created: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def merged_fields(old, new):
+    """``old`` with the entries of ``new`` written over it; ``old`` itself where there are none."""
+    kept = F.map_filter(F.coalesce(old, F.create_map().cast("map<string,string>")), lambda k, v: ~F.array_contains(F.map_keys(new), k))
+    return F.when(new.isNull(), old).otherwise(F.map_concat(kept, new))
+
+
 def update_contact_fields(contacts: DataFrame, messages: DataFrame) -> DataFrame:
     """Contacts with every message's fields written onto them, the last write winning per key.
 
@@ -120,10 +126,7 @@ def update_contact_fields(contacts: DataFrame, messages: DataFrame) -> DataFrame
     c = contacts.join(merged_new, (F.col("phone") == F.col("_phone")) & F.col("contact_id").eqNullSafe(F.col("_id")), "left")
     return c.select(
         *[
-            F.when(F.col("_new").isNull(), F.col("fields"))
-            .otherwise(F.map_concat(F.map_filter(F.coalesce(F.col("fields"), F.create_map().cast("map<string,string>")),
-                                                 lambda k, v: ~F.array_contains(F.map_keys(F.col("_new")), k)), F.col("_new")))
-            .alias("fields") if name == "fields" else F.col(name)
+            merged_fields(F.col("fields"), F.col("_new")).alias("fields") if name == "fields" else F.col(name)
             for name in contacts.columns
         ]
     )

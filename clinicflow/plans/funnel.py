@@ -3,10 +3,8 @@
 All counts are single-pass conditional aggregates, so Spark computes them
 with a partial aggregate on every task and a tiny final merge. The
 "validated confirmation" count needs to know whether a status-44 row exists
-for the same appointment code and date; instead of a self-join, the fact
-rows and the evidence keys are unioned and grouped once by (code, date).
-Duplicate codes, if any, collapse in the map-side partial aggregate, so a hot
-key never piles up in one task.
+for the same appointment code and date; only confirmations and sends are
+matched for it, by a semi-join.
 """
 
 from __future__ import annotations
@@ -45,30 +43,32 @@ def dimension_filters(df: DataFrame, specialty=None, doctor=None, site=None) ->
     return df
 
 
-def _validated_by_key(rows: DataFrame, evidence: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Per (code, date) counts of ``rows`` plus whether evidence of a send exists.
+def _with_validated(rows: DataFrame, evidence: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """(``mar_data``, ``mar_ligou``, ``validated``): all rows, then once more each confirmation with a send behind it.
 
     ``evidence`` is any table with ``mar_codigo``, ``mar_data`` and
-    ``mar_ligou``; its status-44 rows prove a send. Only evidence dated
-    inside the range can match, so it is filtered before the shuffle.
+    ``mar_ligou``; its status-44 rows prove a send. Only confirmations and
+    sends are matched by code and date; all other rows are counted in place.
     """
-    s = F.col("mar_ligou")
-    facts = rows.select("mar_codigo", "mar_data", "mar_ligou", F.lit(True).alias("is_fact"))
-    proof = in_range(evidence, start, end).where(s == st.SENT)
-    proof = proof.select(
-        "mar_codigo", "mar_data", F.lit(None).cast("int").alias("mar_ligou"), F.lit(False).alias("is_fact"),
+    sends = in_range(evidence, start, end).where(F.col("mar_ligou") == st.SENT).select("mar_codigo", "mar_data")
+    validated = rows.where(F.col("mar_ligou") == st.CONFIRMED).join(sends, ["mar_codigo", "mar_data"], "left_semi")
+    columns = ["mar_data", "mar_ligou"]
+    return rows.select(*columns, F.lit(False).alias("validated")).unionByName(
+        validated.select(*columns, F.lit(True).alias("validated"))
     )
-    u = facts.unionByName(proof)
-    fact = F.col("is_fact")
-    return u.groupBy("mar_codigo", "mar_data").agg(
-        F.count_if(fact).alias("total"),
-        F.count_if(fact & (s == st.SENT)).alias("sent"),
-        F.count_if(fact & (s == st.CONFIRMED)).alias("confirmed_raw"),
-        F.count_if(fact & (s == st.CANCELLED)).alias("cancelled"),
-        F.count_if(fact & (s == st.RESCHEDULED)).alias("rescheduled"),
-        F.count_if(fact & (s.isNull() | s.isin(st.PENDING_CODES))).alias("pending"),
-        F.count_if(~fact).alias("proofs"),
-    ).withColumn("confirmed", F.when(F.col("proofs") > 0, F.col("confirmed_raw")).otherwise(F.lit(0)))
+
+
+def _stage_counts() -> dict[str, Column]:
+    """Appointments per funnel stage over the rows of :func:`_with_validated`."""
+    s, row = F.col("mar_ligou"), ~F.col("validated")
+    return {
+        "total": F.count_if(row),
+        "sent": F.count_if(row & (s == st.SENT)),
+        "confirmed": F.count_if(F.col("validated")),
+        "cancelled": F.count_if(row & (s == st.CANCELLED)),
+        "rescheduled": F.count_if(row & (s == st.RESCHEDULED)),
+        "pending": F.count_if(row & (s.isNull() | s.isin(st.PENDING_CODES))),
+    }
 
 
 def funnel_metrics(
@@ -92,14 +92,14 @@ def funnel_metrics(
     m = t.marcacao.select("mar_codigo", "mar_data", "mar_ligou", "mar_esp", "mar_medico", "mar_local")
     rows = dimension_filters(in_range(m, start, end), specialty, doctor, site)
     ev = evidence if evidence is not None else t.marcacao
-    keyed = _validated_by_key(rows, ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end)
-    agg = keyed.agg(
-        F.coalesce(F.sum("total"), F.lit(0)).alias("total_agendamentos"),
-        F.coalesce(F.sum("sent"), F.lit(0)).alias("mensagens_enviadas"),
-        F.coalesce(F.sum("confirmed"), F.lit(0)).alias("confirmados"),
-        F.coalesce(F.sum("cancelled"), F.lit(0)).alias("cancelados"),
-        F.coalesce(F.sum("rescheduled"), F.lit(0)).alias("remarcados"),
-        F.coalesce(F.sum("pending"), F.lit(0)).alias("pendentes"),
+    n = _stage_counts()
+    agg = _with_validated(rows, ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end).agg(
+        n["total"].alias("total_agendamentos"),
+        n["sent"].alias("mensagens_enviadas"),
+        n["confirmed"].alias("confirmados"),
+        n["cancelled"].alias("cancelados"),
+        n["rescheduled"].alias("remarcados"),
+        n["pending"].alias("pendentes"),
     )
     cols = ["total_agendamentos", "mensagens_enviadas", "confirmados", "cancelados", "remarcados", "pendentes"]
     return agg.select(
@@ -137,12 +137,9 @@ def daily_stats(t: Tables, as_of: dt.date, end: dt.date | None = None, evidence:
     end = end or as_of
     rows = in_range(t.marcacao.select("mar_codigo", "mar_data", "mar_ligou"), start, end)
     ev = evidence if evidence is not None else t.marcacao
-    keyed = _validated_by_key(rows, ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end)
-    per_day = keyed.where(F.col("total") > 0).groupBy("mar_data").agg(
-        F.sum("total").cast("long").alias("total"),
-        F.sum("sent").cast("long").alias("enviadas"),
-        F.sum("confirmed").cast("long").alias("confirmadas"),
-        F.sum("cancelled").cast("long").alias("canceladas"),
+    n = _stage_counts()
+    per_day = _with_validated(rows, ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end).groupBy("mar_data").agg(
+        n["total"].alias("total"), n["sent"].alias("enviadas"), n["confirmed"].alias("confirmadas"), n["cancelled"].alias("canceladas"),
     )
     d = F.col("mar_data")
     return per_day.select(
@@ -222,12 +219,12 @@ def _top_by_name(
 
 def top_specialties(t: Tables, as_of: dt.date, start=None, end=None, k: int = TOP_K) -> DataFrame:
     """The k specialty names with most appointments; namesakes merge, case does not."""
-    return _top_by_name(t, as_of, start, end, k, "mar_esp", t.dim("especialidade"), "esp_codigo", "esp_nome", "especialidade")
+    return _top_by_name(t, as_of, start, end, k, "mar_esp", t.especialidade, "esp_codigo", "esp_nome", "especialidade")
 
 
 def top_doctors(t: Tables, as_of: dt.date, start=None, end=None, k: int = TOP_K) -> DataFrame:
     """The k doctor names with most appointments; namesakes merge."""
-    return _top_by_name(t, as_of, start, end, k, "mar_medico", t.dim("medico"), "med_codigo", "med_nome", "medico")
+    return _top_by_name(t, as_of, start, end, k, "mar_medico", t.medico, "med_codigo", "med_nome", "medico")
 
 
 def _active(t: Tables, as_of: dt.date, days: int, fact_key: str, dim: DataFrame, dim_key: str, dim_name: str, fallback: str) -> DataFrame:
@@ -250,15 +247,15 @@ def _active(t: Tables, as_of: dt.date, days: int, fact_key: str, dim: DataFrame,
 
 def active_specialties(t: Tables, as_of: dt.date, days: int = ACTIVE_LOOKBACK_DAYS) -> DataFrame:
     """Specialties with an appointment on or after ``as_of - days`` (future included)."""
-    return _active(t, as_of, days, "mar_esp", t.dim("especialidade"), "esp_codigo", "esp_nome", "Especialidade não informada")
+    return _active(t, as_of, days, "mar_esp", t.especialidade, "esp_codigo", "esp_nome", "Especialidade não informada")
 
 
 def active_doctors(t: Tables, as_of: dt.date, days: int = ACTIVE_LOOKBACK_DAYS) -> DataFrame:
-    return _active(t, as_of, days, "mar_medico", t.dim("medico"), "med_codigo", "med_nome", "Médico não informado")
+    return _active(t, as_of, days, "mar_medico", t.medico, "med_codigo", "med_nome", "Médico não informado")
 
 
 def active_sites(t: Tables, as_of: dt.date, days: int = ACTIVE_LOOKBACK_DAYS) -> DataFrame:
-    return _active(t, as_of, days, "mar_local", t.dim("unidade"), "loc_codigo", "loc_nome", "Local não informado")
+    return _active(t, as_of, days, "mar_local", t.unidade, "loc_codigo", "loc_nome", "Local não informado")
 
 
 def dashboard_charts(t: Tables, as_of: dt.date, start=None, end=None, k: int = TOP_K) -> DataFrame:

@@ -32,11 +32,12 @@ def match_patients_by_cpf(t: Tables, probes: DataFrame) -> DataFrame:
     doc = F.rtrim(F.col("pac_doc"))
     keyed = p.select(
         F.explode(F.array_distinct(F.array(cpf_clean, doc))).alias("key"),
-        F.struct("pac_codigo", F.rtrim("pac_nome").alias("pac_nome"), F.col("pac_doc").alias("pac_cpf"),
-                 F.col("pac_celular").alias("celular")).alias("p"),
+        F.struct("pac_codigo", F.rtrim("pac_nome").alias("pac_nome"), doc.alias("pac_cpf"),
+                 F.rtrim("pac_celular").alias("celular")).alias("p"),
     ).where(F.col("key").isNotNull() & (F.col("key") != ""))
-    best = keyed.groupBy("key").agg(F.min("p").alias("p"))
-    return probe_digits(probes).join(best, "key", "inner").select(
+    wanted = probe_digits(probes)
+    best = keyed.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("p").alias("p"))
+    return wanted.join(best, "key", "inner").select(
         "probe", "p.pac_codigo", "p.pac_nome", "p.pac_cpf", "p.celular"
     )
 
@@ -49,14 +50,15 @@ def latest_visit_by_phone(t: Tables, probes: DataFrame) -> DataFrame:
         F.trim("pac_celular").alias("paciente_celular"),
     ).where(F.col("key").isNotNull() & (F.col("key") != ""))
     matched = probe_digits(probes).join(patients, "key", "inner")
-    latest = t.mov.where(F.col("mov_paciente").isNotNull()).groupBy(F.col("mov_paciente").alias("pac_codigo")).agg(
+    visits = t.mov.join(matched.select(F.col("pac_codigo").alias("mov_paciente")), "mov_paciente", "left_semi")
+    latest = visits.groupBy(F.col("mov_paciente").alias("pac_codigo")).agg(
         F.max(F.struct("mov_data", "mov_codigo", "mov_medico", "mov_esp")).alias("v")
     )
     per_probe = matched.join(latest, "pac_codigo", "inner").groupBy("probe").agg(
         F.max(F.struct("v.mov_data", "v.mov_codigo", "v.mov_medico", "v.mov_esp", "paciente_nome", "paciente_celular")).alias("b")
     )
-    med = t.dim("medico").select(F.col("med_codigo").alias("mov_medico"), F.trim("med_nome").alias("medico_nome"))
-    esp = t.dim("especialidade").select(F.col("esp_codigo").alias("mov_esp"), F.trim("esp_nome").alias("especialidade_nome"))
+    med = t.medico.select(F.col("med_codigo").alias("mov_medico"), F.trim("med_nome").alias("medico_nome"))
+    esp = t.especialidade.select(F.col("esp_codigo").alias("mov_esp"), F.trim("esp_nome").alias("especialidade_nome"))
     flat = per_probe.select("probe", "b.*")
     return flat.join(med, "mov_medico", "left").join(esp, "mov_esp", "left").select(
         "probe", "mov_codigo", "mov_data", "paciente_nome", "paciente_celular", "medico_nome", "especialidade_nome"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.sources import snapshots
 from clinicflow.sources.requests import once_per_seq
-from clinicflow.sources.tables import TABLE_NAMES, Tables
+from clinicflow.sources.tables import TABLE_NAMES, Tables, typed
 
 
 # Date partitioning of the fact tables in a published version.
@@ -30,6 +30,9 @@ PARTITION_COLUMNS = {"marcacao": ["mar_data"], "mov": ["mov_data"]}
 def snapshot_tables(t: Tables) -> dict[str, DataFrame]:
     out = {name: t[name] for name in TABLE_NAMES}
     out["requisicoes"] = once_per_seq(out["requisicoes"])
+    # Rows of a day come together before the write: a few files a day, and large days are split.
+    for name, columns in PARTITION_COLUMNS.items():
+        out[name] = out[name].hint("rebalance", *[F.col(c) for c in columns])
     return out
 
 
@@ -56,11 +59,16 @@ def ingest_snapshot(t: Tables, root: str, version: int) -> DataFrame:
 
 
 def open_snapshot(t: Tables, root: str, version: int | None = None) -> Tables:
-    """Tables bundle over a published snapshot (the newest one by default)."""
-    v = version if version is not None else snapshots.latest_version(t.spark, root)
-    if v is None:
+    """``t`` with every table that was published under ``root`` read from its newest version.
+
+    Tables that no version holds stay those of ``t``.
+    """
+    folders = snapshots.table_folders(t.spark, root, version)
+    if not folders:
         raise FileNotFoundError(f"no published snapshot under {root}")
-    return Tables(t.spark, snapshots.published_dir(t.spark, root, v), suffix="")
+    for name, folder in folders.items():
+        t = t.with_table(name, typed(t.spark.read.parquet(folder), name))
+    return t
 
 
 # Reference SQL (DuckDB).

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions import status as st
 from clinicflow.operators.replay import DEFAULT_CHUNK_WIDTH, final_status, replay
+from clinicflow.plans.sinks import publish, staged
 from clinicflow.sources import requests as rq
 from clinicflow.sources import snapshots
 from clinicflow.sources.tables import Tables
@@ -32,31 +33,38 @@ def known_statuses(t: Tables, codes: DataFrame) -> DataFrame:
     )
 
 
-def screen_requests(t: Tables, reqs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Requests (``seq``, ``codigo``, ``action``, ...) with ``reject_reason``, and the snapshot statuses.
+def screen_requests(t: Tables, reqs: DataFrame) -> DataFrame:
+    """Requests (``seq``, ``codigo``, ``action``, ...) with ``reject_reason`` and the appointment's ``stored_status``.
 
     missing_code: code absent, empty, non-numeric or 0; unknown_code: no such appointment.
     """
     codes = reqs.where(F.col("codigo").isNotNull() & (F.col("codigo") != 0)).select(F.col("codigo").alias("code"))
-    snap = known_statuses(t, codes)
-    known = snap.select(F.col("code").alias("codigo"), F.lit(True).alias("_known"))
-    out = reqs.join(known, "codigo", "left").withColumn(
+    known = known_statuses(t, codes).select(
+        F.col("code").alias("codigo"), F.col("status").alias("stored_status"), F.lit(True).alias("_known")
+    )
+    return reqs.join(known, "codigo", "left").withColumn(
         "reject_reason",
         F.when(F.col("codigo").isNull() | (F.col("codigo") == 0), F.lit("missing_code"))
         .when(F.col("_known").isNull(), F.lit("unknown_code")),
     ).drop("_known")
-    return out, snap
 
 
 def parse_action_requests(t: Tables) -> DataFrame:
     """Patient-action requests with their parsed code and why invalid ones are rejected."""
-    screened, _ = screen_requests(t, rq.actions(t.requisicoes))
-    return screened.select("seq", "codigo", "action", "reject_reason")
+    return screen_requests(t, rq.actions(t.requisicoes)).select("seq", "codigo", "action", "reject_reason")
+
 
+def quarantine(screened: DataFrame, folder: str) -> DataFrame:
+    """Keep rejected requests with their reason apart, and return all screened requests.
 
-def quarantine(rejected: DataFrame, path: str) -> None:
-    """Keep rejected requests, with their reason, apart for inspection (appends)."""
-    rejected.write.mode("append").parquet(path)
+    A rerun replaces the rejects of every action it screens.
+    """
+    screened = staged(screened, folder)
+    publish(
+        screened.where(F.col("reject_reason").isNotNull()), f"{folder}/rejected", ["action"],
+        covers=screened.select("action").distinct(),
+    )
+    return screened
 
 
 def _target(action: F.Column) -> F.Column:
@@ -82,11 +90,12 @@ def replay_requests(
     t: Tables, reqs: DataFrame, reset_label: str = "applied", chunk_width: int = DEFAULT_CHUNK_WIDTH
 ) -> DataFrame:
     """Outcome per request (``seq``, ``received_at``, ``codigo``, ``action``) after screening and replay."""
-    screened, snap = screen_requests(t, reqs)
+    screened = screen_requests(t, reqs)
     valid = screened.where(F.col("reject_reason").isNull()).select(
-        "seq", "received_at", "codigo", "action", F.col("codigo").alias("code"), _target(F.col("action")).alias("target")
+        "seq", "received_at", "codigo", "action", F.col("codigo").alias("code"), _target(F.col("action")).alias("target"),
+        "stored_status",
     )
-    replayed = replay(valid, snap, chunk_width)
+    replayed = replay(valid, chunk_width)
     done = replayed.select(
         "seq", "received_at", "codigo", "action",
         _outcome(F.col("action"), F.col("status_before"), reset_label).alias("outcome"),
@@ -100,18 +109,19 @@ def replay_requests(
     return done.unionByName(rejected)
 
 
-def apply_patient_actions(t: Tables, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+def action_outcomes(t: Tables, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Confirm, cancel, reschedule and reset requests applied in arrival order."""
-    reqs = rq.actions(t.requisicoes, include_reset=True)
-    return replay_requests(t, reqs, "applied", chunk_width).select(*OUTCOME_COLUMNS)
+    return replay_requests(t, rq.actions(t.requisicoes, include_reset=True), "applied", chunk_width)
 
 
-def reset_status(t: Tables, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+def apply_patient_actions(t: Tables, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    return action_outcomes(t, chunk_width).select(*OUTCOME_COLUMNS)
+
+
+def reset_outcomes(t: Tables, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Status-reset requests: every known appointment becomes 40, whatever its status or date."""
     reqs = rq.actions(t.requisicoes.where(F.col("rota") == rq.RESET_ROUTE), include_reset=True)
-    return replay_requests(t, reqs, "reset", chunk_width).select(
-        "seq", "codigo", "outcome", "status_before", "status_after"
-    )
+    return replay_requests(t, reqs, "reset", chunk_width)
 
 
 def status_history(outcomes: DataFrame) -> DataFrame:
@@ -133,10 +143,16 @@ def appointments_with_status(t: Tables, outcomes: DataFrame) -> DataFrame:
     ).select(*m.columns)
 
 
-def publish_actions(t: Tables, outcomes: DataFrame, root: str, version: int, history_path: str) -> None:
-    """Publish the appointment snapshot after the requests and append their history."""
-    snapshots.publish(root, version, {"marcacao": appointments_with_status(t, outcomes)})
-    status_history(outcomes).write.mode("append").parquet(history_path)
+def publish_actions(t: Tables, outcomes: DataFrame, folder: str) -> DataFrame:
+    """Write the appointment table after the requests and their status changes; returns the outcomes.
+
+    The appointments go to ``folder/tables`` as a snapshot, the changes to
+    ``folder/history``, one partition per action, which a rerun replaces.
+    """
+    outcomes = staged(outcomes, folder)
+    snapshots.publish(f"{folder}/tables", 1, {"marcacao": appointments_with_status(t, outcomes)})
+    publish(status_history(outcomes), f"{folder}/history", ["action"], covers=outcomes.select("action").distinct())
+    return outcomes
 
 
 def booking_outcomes(t: Tables) -> DataFrame:
@@ -188,10 +204,12 @@ def bookings_after(t: Tables, outcomes: DataFrame) -> tuple[DataFrame, DataFrame
     return new_bookings, new_slots
 
 
-def publish_bookings(t: Tables, outcomes: DataFrame, root: str, version: int) -> None:
-    """Write the new bookings and slots as one snapshot version."""
+def publish_bookings(t: Tables, outcomes: DataFrame, folder: str) -> DataFrame:
+    """Write the new bookings and slots as one snapshot under ``folder/tables``; returns the outcomes."""
+    outcomes = staged(outcomes, folder)
     new_bookings, new_slots = bookings_after(t, outcomes)
-    snapshots.publish(root, version, {"agendamento": new_bookings, "horarios": new_slots})
+    snapshots.publish(f"{folder}/tables", 1, {"agendamento": new_bookings, "horarios": new_slots})
+    return outcomes
 
 
 # Reference SQL (DuckDB).

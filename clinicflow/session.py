@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import zlib
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +40,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return value
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     return jdir.get() if jdir.isDefined() else None
+
+
+def output_folder(spark: SparkSession, job: str, root: str) -> str:
+    """Where ``job`` keeps what it writes about the tables under ``root``, on shared storage.
+
+    The folder lies below ``spark.checkpoint.dir`` and is the same on every
+    run over the same tables, so that a rerun replaces what it wrote before. A
+    session in one process (``local[n]``) that has no such setting gets a
+    temporary folder; on a cluster the setting is required.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="clinicflow-")
+        spark.sparkContext.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/clinicflow/{job}-{zlib.crc32(root.rstrip('/').encode()):08x}"

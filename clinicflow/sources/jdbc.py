@@ -25,7 +25,7 @@ from clinicflow.sources.tables import Tables
 KEYS = {
     "marcacao": "mar_codigo", "mov": "mov_codigo", "paciente": "pac_codigo", "medico": "med_codigo",
     "especialidade": "esp_codigo", "convenio": "con_codigo", "unidade": "loc_codigo",
-    "agendamento": "id", "horarios": "id",
+    "agendamento": "id", "horarios": "id", "status_history": "id", "contacts": "contact_id", "receipts": "receipt_id",
 }
 
 # Names in the database where they differ from the bundle's names.

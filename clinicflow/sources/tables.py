@@ -57,20 +57,20 @@ SCHEMAS: dict[str, T.StructType] = {
     "agendamento": _schema(("id", L), ("horario_id", L), ("status", S), ("motivo", S)),
     "horarios": _schema(("id", L), ("livre", I)),
     "requisicoes": _schema(("seq", L), ("received_at", TS), ("rota", S), ("corpo", S)),
+    "status_history": _schema(
+        ("id", L), ("mar_codigo", L), ("mar_data", D), ("status_before", I), ("status_after", I), ("changed_at", TS),
+    ),
+    "appointment_visits": _schema(("mar_codigo", L), ("mov_codigo", L)),
+    "contacts": _schema(("contact_id", L), ("phone", S), ("name", S), ("fields", S)),
+    "receipts": _schema(
+        ("receipt_id", L), ("run_date", D), ("mar_codigo", L), ("stage", S), ("received_at", TS), ("http_status", I),
+        ("response", S),
+    ),
 }
 
-TABLE_NAMES = list(SCHEMAS)
-
-# Catalog and schedule tables stay small however much activity the clinic has.
-DIMENSIONS = ["medico", "especialidade", "convenio", "unidade", "servicos_medico_convenio", "agenda"]
-
-# A dimension is broadcast only when a bounded count proves it has at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
-# Bounded-count results per set of input files, so repeated jobs over the same
-# files do not recount their dimensions.
-_SMALL_BY_FILES: dict[tuple, bool] = {}
-
+# Tables kept beside the clinic's own: what happened to appointments, and the messaging provider's side.
+RECORD_TABLES = ["status_history", "appointment_visits", "contacts", "receipts"]
+TABLE_NAMES = [name for name in SCHEMAS if name not in RECORD_TABLES]
 
 def legacy_text_columns(name: str) -> list[str]:
     return [f.name for f in SCHEMAS[name].fields if isinstance(f.dataType, T.BinaryType)]
@@ -116,7 +116,6 @@ class Tables:
         self.suffix = suffix
         self.decode = decode
         self._cache: dict[str, DataFrame] = {}
-        self._small: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
@@ -143,33 +142,9 @@ class Tables:
         """A copy of the bundle in which ``name`` is replaced by ``df`` (already typed)."""
         other = copy.copy(self)
         other._cache = dict(self._cache)
-        other._small = dict(self._small)
         other._cache[name] = df
         return other
 
-    def is_small(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-        """Whether the table has at most ``max_rows`` rows (a bounded count, run once)."""
-        key = f"{name}:{max_rows}"
-        if key not in self._small:
-            df = self[name]
-            files = (tuple(sorted(df.inputFiles())), max_rows)
-            if files[0] and files in _SMALL_BY_FILES:
-                self._small[key] = _SMALL_BY_FILES[files]
-            else:
-                self._small[key] = df.limit(max_rows + 1).count() <= max_rows
-                if files[0]:
-                    _SMALL_BY_FILES[files] = self._small[key]
-        return self._small[key]
-
-    def dim(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-        """A dimension table, hinted for broadcast only when its size is proven small.
-
-        Past the bound the hint is dropped and Spark picks a shuffle join (or
-        adaptive execution converts it at run time from measured sizes).
-        """
-        df = self[name]
-        return F.broadcast(df) if self.is_small(name, max_rows) else df
-
 
 def load_tables(spark: SparkSession, root: str, suffix: str = ".parquet", decode: bool = True) -> Tables:
     """Open the clinic tables under ``root``; nothing is read until an action."""

@@ -3,48 +3,37 @@
 The request log is read with ``readStream``; each micro-batch is applied by
 ``foreachBatch`` with the same screening and replay as the batch job:
 
-* batch ``n`` reads the status snapshot of version ``n`` (version 0 is the
-  base appointment table) and publishes version ``n + 1``, so a retried
-  batch recomputes the same version into a new attempt folder: retries are idempotent;
+* each batch starts from the statuses that earlier batches left and records
+  those it changed (see :mod:`clinicflow.streaming.state`), so it writes in
+  proportion to its requests, not to the appointments or the stream's history;
 * requests whose arrival number already has an outcome from an earlier
   batch are skipped, so a request logged twice yields one outcome even when
   its copies land in different batches;
 * outcomes are published per batch (a retry adds a new attempt that readers
   take instead of the old one) and the streaming checkpoint records
   progress, so a restart neither skips nor repeats a request.
-
-A status snapshot version holds only the statuses of the appointments
-requests have touched (code, status); the full appointment table of a
-version is the base table with those statuses applied. Each micro-batch
-therefore writes data in proportion to the requests, not to the
-appointment table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicflow.plans import sinks, transitions
 from clinicflow.sources import requests as rq
-from clinicflow.sources import snapshots
 from clinicflow.sources.tables import SCHEMAS, Tables
+from clinicflow.streaming import state
 
-STATUS_TABLE = "appointment_status"
 STATUS_SCHEMA = "mar_codigo long, mar_ligou int"
+OUTCOME_SCHEMA = "seq long, received_at timestamp, codigo long, action string, outcome string, status_before int, status_after int"
 
 
-def status_overlay(spark: SparkSession, state_root: str, version: int) -> DataFrame:
-    if version <= 0:
-        return spark.createDataFrame([], STATUS_SCHEMA)
-    return snapshots.read_table(spark, state_root, version, STATUS_TABLE)
-
-
-def appointments_at(base: Tables, state_root: str, version: int) -> DataFrame:
-    """The appointment table of a version: the base with the touched statuses applied."""
-    over = status_overlay(base.spark, state_root, version).select("mar_codigo", F.col("mar_ligou").alias("_new"), F.lit(True).alias("_hit"))
+def appointments_before(base: Tables, state_root: str, batch_id: int) -> DataFrame:
+    """The appointment table as the batches before ``batch_id`` left it."""
+    over = state.before(base.spark, state_root, batch_id, STATUS_SCHEMA).select(
+        "mar_codigo", F.col("mar_ligou").alias("_new"), F.lit(True).alias("_hit")
+    )
     m = base.marcacao
     return m.join(over, "mar_codigo", "left").withColumn(
         "mar_ligou", F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("mar_ligou"))
@@ -54,28 +43,15 @@ def appointments_at(base: Tables, state_root: str, version: int) -> DataFrame:
 def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str, outcomes_path: str) -> None:
     """Apply one micro-batch of raw requests (see the module notes)."""
     spark = base.spark
-    t = base.with_table("marcacao", appointments_at(base, state_root, batch_id))
-    reqs = rq.actions(batch, include_reset=True)
-    # Only earlier outcomes inside this batch's seq range can repeat one of its
-    # requests; the range filter lets the scan skip the rest of the history.
-    lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
-    try:
-        earlier = sinks.read_published(spark, outcomes_path, ["batch_id"]).where(
-            (F.col("batch_id") < batch_id) & F.col("seq").between(F.lit(lo), F.lit(hi))
-        ).select("seq")
-        reqs = reqs.join(earlier, "seq", "left_anti")
-    except AnalysisException:
-        pass
-    outcomes = transitions.replay_requests(t, reqs).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    attempt = sinks.publish(outcomes, outcomes_path, ["batch_id"])
-    # Continue from the written outcomes: the lineage is cut and a lost task re-reads files.
-    # The declared schema also reads a folder that has no rows yet.
-    written = spark.read.schema(outcomes.schema.add(sinks.ATTEMPT, "string")).parquet(outcomes_path).where((F.col("batch_id") == batch_id) & (F.col(sinks.ATTEMPT) == attempt))
-    touched = written.where(F.col("status_after").isNotNull()).groupBy(F.col("codigo").alias("mar_codigo")).agg(
+    t = base.with_table("marcacao", appointments_before(base, state_root, batch_id))
+    reqs = state.without_repeats(rq.actions(batch, include_reset=True), batch, batch_id, outcomes_path, OUTCOME_SCHEMA)
+    # Continue from written outcomes: a lost task reads them again.
+    done = sinks.staged(transitions.replay_requests(t, reqs), outcomes_path)
+    state.publish_batch(done, outcomes_path, batch_id)
+    touched = done.where(F.col("status_after").isNotNull()).groupBy(F.col("codigo").alias("mar_codigo")).agg(
         F.max_by("status_after", "seq").cast("int").alias("mar_ligou")
     )
-    previous = status_overlay(spark, state_root, batch_id).join(touched.select("mar_codigo"), "mar_codigo", "left_anti")
-    snapshots.publish(state_root, batch_id + 1, {STATUS_TABLE: previous.unionByName(touched)})
+    state.record(spark, state_root, batch_id, touched, STATUS_SCHEMA)
 
 
 def start(
@@ -103,4 +79,4 @@ def start(
 
 def outcomes(spark: SparkSession, outcomes_path: str) -> DataFrame:
     """Outcome rows of every processed request."""
-    return sinks.read_published(spark, outcomes_path, ["batch_id"]).select(*transitions.OUTCOME_COLUMNS)
+    return state.batches(spark, outcomes_path, OUTCOME_SCHEMA).select(*transitions.OUTCOME_COLUMNS)

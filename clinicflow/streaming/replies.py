@@ -1,76 +1,43 @@
 """Messaging replies as a stream.
 
 Each micro-batch of the request log is applied with the same matching and
-fold as the batch job, starting from the reply state published by the
-previous batch: batch ``n`` reads version ``n`` (version 0 is the base
-appointment table) and publishes version ``n + 1``. A version holds the
-reply columns of the appointments replies have touched so far, so a batch
-writes data in proportion to the replies. Replies already answered by an
-earlier batch (a request logged twice) are skipped; outcomes are published
-per batch (a retry adds a new attempt that readers take instead of the old
-one), so a retried batch is idempotent, and the streaming checkpoint makes a
-restart resume exactly.
+fold as the batch job, starting from the reply columns that earlier batches
+left; it records those of the appointments it changed (see
+:mod:`clinicflow.streaming.state`). Replies already answered by an earlier
+batch (a request logged twice) are skipped; outcomes are published per batch
+(a retry adds a new attempt that readers take instead of the old one), so a
+retried batch is idempotent, and the streaming checkpoint makes a restart
+resume exactly.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinicflow.plans import replies, sinks
-from clinicflow.sources import snapshots
 from clinicflow.sources.tables import SCHEMAS, Tables
+from clinicflow.streaming import state
 
-STATE_TABLE = "reply_state"
-STATE_COLUMNS = ["mar_codigo", *replies.REPLY_COLUMNS]
-
-
-def reply_state(base: Tables, state_root: str, version: int) -> DataFrame:
-    m = base.marcacao
-    if version <= 0:
-        return m.select(*STATE_COLUMNS).limit(0)
-    return snapshots.read_table(base.spark, state_root, version, STATE_TABLE)
+STATE_SCHEMA = (
+    "mar_codigo long, mar_confirmado int, mar_dtconf timestamp, mar_cancelado int, mar_dtcanc timestamp, mar_motivo string, "
+    "mar_notif_token string"
+)
+OUTCOME_SCHEMA = "seq long, label string, path string, matched long, applied long"
 
 
-def appointments_at(base: Tables, state_root: str, version: int) -> DataFrame:
-    """The appointment table of a version: the base with the touched reply columns applied."""
-    m = base.marcacao
-    st = reply_state(base, state_root, version)
-    new = st.select("mar_codigo", *[F.col(c).alias("_n_" + c) for c in replies.REPLY_COLUMNS], F.lit(True).alias("_hit"))
-    j = m.join(new, "mar_codigo", "left")
-    return j.select(
-        *[F.when(F.col("_hit"), F.col("_n_" + c)).otherwise(F.col(c)).alias(c) if c in replies.REPLY_COLUMNS else F.col(c) for c in m.columns]
-    )
+def appointments_before(base: Tables, state_root: str, batch_id: int) -> DataFrame:
+    """The appointment table as the batches before ``batch_id`` left it."""
+    return replies.with_reply_state(base.marcacao, state.before(base.spark, state_root, batch_id, STATE_SCHEMA))
 
 
 def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str, outcomes_path: str) -> None:
-    spark = base.spark
-    appts = appointments_at(base, state_root, batch_id)
-    labelled = replies.labelled_replies(batch)
-    # A reply logged twice has the same seq, so only earlier outcomes inside this
-    # batch's seq range can repeat it; the range filter reaches the Parquet scan,
-    # and row-group statistics skip the rest of the stream's history.
-    lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
-    try:
-        earlier = sinks.read_published(spark, outcomes_path, ["batch_id"]).where(
-            (F.col("batch_id") < batch_id) & F.col("seq").between(F.lit(lo), F.lit(hi))
-        ).select("seq")
-        labelled = labelled.join(earlier, "seq", "left_anti")
-    except AnalysisException:
-        pass
-    outcomes, state = replies.apply_replies(appts, labelled)
-    # Cut the lineage at a written table before deriving the next version from it.
-    # Each attempt stages into its own new folder, so a retried batch never replaces an earlier attempt's files.
-    staged = f"{state_root.rstrip('/')}/_staged/batch={batch_id}/attempt={uuid.uuid4().hex}"
-    state.write.parquet(staged)
-    sinks.publish(outcomes.withColumn("batch_id", F.lit(batch_id).cast("long")), outcomes_path, ["batch_id"])
-    new_state = spark.read.parquet(staged)
-    previous = reply_state(base, state_root, batch_id).join(new_state.select("mar_codigo"), "mar_codigo", "left_anti")
-    snapshots.publish(state_root, batch_id + 1, {STATE_TABLE: previous.unionByName(new_state.select(*STATE_COLUMNS))})
+    """Apply one micro-batch of raw requests (see the module notes)."""
+    labelled = state.without_repeats(replies.labelled_replies(batch), batch, batch_id, outcomes_path, OUTCOME_SCHEMA)
+    outcomes, touched = replies.apply_replies(appointments_before(base, state_root, batch_id), labelled)
+    touched = sinks.staged(touched, state_root)
+    state.publish_batch(outcomes, outcomes_path, batch_id)
+    state.record(base.spark, state_root, batch_id, touched, STATE_SCHEMA)
 
 
 def start(
@@ -95,4 +62,4 @@ def start(
 
 
 def outcomes(spark: SparkSession, outcomes_path: str) -> DataFrame:
-    return sinks.read_published(spark, outcomes_path, ["batch_id"]).select("seq", "label", "path", "matched", "applied")
+    return state.batches(spark, outcomes_path, OUTCOME_SCHEMA).drop("batch_id")

@@ -13,6 +13,7 @@ import duckdb
 CLINIC_TABLES = [
     "marcacao", "mov", "paciente", "medico", "especialidade", "convenio", "unidade",
     "servicos_medico_convenio", "agenda", "agendamento", "horarios", "requisicoes",
+    "status_history", "appointment_visits", "contacts", "receipts",
 ]
 
 

@@ -34,7 +34,7 @@ def test_campaign_rerun_adds_no_duplicates(spark, tmp_path):
     outbox = sinks.read_published(spark, paths[0], ["campaign", "run_date"])
     n = outbox.count()
     assert n == outbox.select("message_id").distinct().count() > 0
-    expected = campaigns.reminder_outbox(t, runs).count() + campaigns.daily_survey_run(t, runs).count()
+    expected = campaigns.reminder_outbox(t, runs).count() + campaigns.survey_outbox(t, runs).where("reject_reason IS NULL").count()
     assert n == expected
     summary = sinks.read_published(spark, paths[2], ["campaign", "run_date"])
     assert summary.count() == 14

@@ -82,3 +82,17 @@ def test_retried_batch_is_read_once_and_keeps_both_attempts(spark, tmp_path):
     n = got.count()
     assert n == got.select("seq").distinct().count() == jobs.apply_patient_actions(spark, root).count()
     assert spark.read.parquet(out).count() == 2 * n
+
+
+def test_batches_without_actions_change_nothing(spark, tmp_path):
+    from builders import request, write_tables
+
+    # Made-up phone number and reply text.
+    reqs = [request(1, "/webhook/mensagens", {"platform_id": "5500900000001", "text": "sim"}), request(2, "/api/confirmar", {"codigo": 1}),
+            request(3, "/api/cancelar", {"codigo": 1})]
+    t = write_tables(spark, str(tmp_path / "base"), marcacao=[{"mar_codigo": 1, "mar_ligou": 44}], requisicoes=reqs)
+    state, out = str(tmp_path / "state"), str(tmp_path / "out")
+    for i, rows in enumerate(["seq = 1", "false", "seq = 2", "seq >= 2"]):
+        stream_actions.apply_batch(t, t.requisicoes.where(rows), i, state, out)
+    got = {(r.seq, r.outcome, r.status_before, r.status_after) for r in stream_actions.outcomes(spark, out).collect()}
+    assert got == {(2, "applied", 44, 41), (3, "applied", 41, 42)}

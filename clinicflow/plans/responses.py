@@ -7,9 +7,9 @@ date; the last such reply decides whether the patient confirmed or
 cancelled. Each date is the target of at most one run, so each appointment
 is counted once.
 
-Applied replies are first reduced to the last one per appointment and day,
-so an appointment matched by very many replies (a front-desk number typed as
-the patient's phone) contributes a handful of rows to the join, never one per
+Only the deciding replies of each appointment and day are looked at, so an
+appointment matched by very many replies (a front-desk number typed as the
+patient's phone) contributes a handful of rows to the join, never one per
 reply; the per-run counts are partial aggregates.
 """
 
@@ -58,7 +58,7 @@ def reminder_responses(t: Tables, runs: DataFrame | None = None) -> DataFrame:
     up to one decimal. Runs that remind nobody are omitted.
     """
     reminded = reminded_appointments(t, runs if runs is not None else all_runs(t))
-    applied = replies.applied_replies(t.marcacao, replies.labelled_replies(t.requisicoes))
+    applied = replies.deciding_replies(t.marcacao, replies.labelled_replies(t.requisicoes))
     daily = applied.groupBy("mar_codigo", F.to_date("received_at").alias("dia")).agg(
         F.max(F.struct("seq", "label", "path")).alias("last")
     )

@@ -42,12 +42,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return jdir.get() if jdir.isDefined() else None
 
 
-def output_folder(spark: SparkSession, job: str, root: str) -> str:
-    """Where ``job`` keeps what it writes about the tables under ``root``, on shared storage.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, where checkpoints go too.
 
-    The folder lies below ``spark.checkpoint.dir`` and is the same on every
-    run over the same tables, so that a rerun replaces what it wrote before. A
-    session in one process (``local[n]``) that has no such setting gets a
+    A session in one process (``local[n]``) that has no such setting gets a
     temporary folder; on a cluster the setting is required.
     """
     base = checkpoint_dir(spark)
@@ -55,5 +53,15 @@ def output_folder(spark: SparkSession, job: str, root: str) -> str:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="clinicflow-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/clinicflow/{job}-{zlib.crc32(root.rstrip('/').encode()):08x}"
+    return base
+
+
+def output_folder(spark: SparkSession, job: str, root: str) -> str:
+    """Where ``job`` keeps what it writes about the tables under ``root``, on shared storage.
+
+    The folder is the same on every run over the same tables, so that a rerun
+    replaces what it wrote before.
+    """
+    return f"{shared_folder(spark).rstrip('/')}/clinicflow/{job}-{zlib.crc32(root.rstrip('/').encode()):08x}"

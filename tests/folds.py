@@ -118,7 +118,7 @@ def fold_replies(requests, appointments):
         phone, text, token = parse_reply(corpo)
         label = reply_label(text, token)
         matched = applied = 0
-        path = "token" if token is not None else "phone"
+        path = "token" if token is not None else "phone" if len(phone) >= 8 else "short_phone"
         if label in ("confirmado", "cancelado"):
             if token is not None:
                 codes = by_token.get(token, [])

@@ -26,8 +26,28 @@ def test_second_number_in_one_phone_field_matches(spark):
         [(1, day, "11987654321 11912345678", None, None, None, None, None, None), (2, day, "11987654321", None, None, None, None, None, None)],
         "mar_codigo long, mar_data date, mar_telefone string, mar_confirmado int, mar_dtconf timestamp, mar_cancelado int, mar_dtcanc timestamp, mar_motivo string, mar_notif_token string",
     )
-    sent = spark.createDataFrame([(5, dt.datetime(2024, 1, 14, 9), "912345678", "confirmado", None)], "seq long, received_at timestamp, phone string, label string, token string")
-    assert [r.mar_codigo for r in replies._matches(appointments, sent).collect()] == [1]
+    sent = spark.createDataFrame([(5, dt.datetime(2024, 1, 14, 9), "912345678", "confirmado", None, "phone")], "seq long, received_at timestamp, phone string, label string, token string, path string")
+    assert [r.mar_codigo for r in replies.apply_replies(appointments, sent)[1].collect()] == [1]
+
+
+def test_replies_of_a_shared_phone_meet_its_appointments_once(spark):
+    # A made-up front-desk phone on 4,000 appointments of one day, answered 3,000 times; every tenth was cancelled by token.
+    n, day = 4000, dt.date(2024, 1, 15)
+    appointments = spark.range(n).select(
+        F.col("id").alias("mar_codigo"), F.lit(day).alias("mar_data"), F.lit("(00) 90000-0001").alias("mar_telefone"),
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("t"), "id")).alias("mar_notif_token"),
+        *[F.lit(None).cast(kind).alias(c) for c, kind in zip(replies.REPLY_COLUMNS[:-1], ["int", "timestamp", "int", "timestamp", "string"])],
+    )
+    at = F.lit(dt.datetime(2024, 1, 14, 9))
+    by_phone = spark.range(3000).select((2 * F.col("id") + 1).alias("seq"), at.alias("received_at"), F.lit("900000001").alias("phone"), F.lit("confirmado").alias("label"), F.lit(None).cast("string").alias("token"), F.lit("phone").alias("path"))
+    by_token = spark.range(0, n, 10).select((2 * F.col("id") / 10).cast("long").alias("seq"), at.alias("received_at"), F.lit("").alias("phone"), F.lit("cancelado").alias("label"), F.concat(F.lit("t"), "id").alias("token"), F.lit("token").alias("path"))
+    sent = by_phone.union(by_token)
+    outcomes, state = replies.apply_replies(appointments, sent)
+    got = {r.seq: (r.matched, r.applied) for r in outcomes.collect()}
+    assert got == {2 * i + 1: (n, n - min(i + 1, 400)) for i in range(3000)} | {2 * i: (1, 1) for i in range(400)}
+    assert state.where("mar_confirmado = 1").count() == n - 1
+    with_tokens = replies._with_token_replies(appointments, sent)
+    assert replies._phone_timeline(with_tokens, replies._senders(sent)).count() == 3000 + 401
 
 
 def test_fields_go_to_the_resolved_contact_only(spark):

@@ -60,7 +60,7 @@ def test_replies_equal_fold_on_tables(spark):
     apps = []
     for r in m.itertuples():
         tel = r.mar_telefone.decode("latin-1") if r.mar_telefone is not None else ""
-        apps.append(dict(code=int(r.mar_codigo), date=r.mar_data, digits=re.sub("[^0-9]", "", tel)[:20],
+        apps.append(dict(code=int(r.mar_codigo), date=r.mar_data, digits=re.sub("[^0-9]", "", tel),
                          token=r.mar_notif_token, cancelado=None if r.mar_cancelado != r.mar_cancelado else int(r.mar_cancelado)))
     ts = [x.to_pydatetime().astimezone(dt.timezone.utc).replace(tzinfo=None) for x in req.received_at]
     want, state = folds.fold_replies(zip(req.seq, ts, req.rota, req.corpo), apps)

@@ -32,7 +32,7 @@ def _model(root: str) -> dict:
     apps = []
     for r in m:
         tel = r["mar_telefone"].decode("latin-1") if r["mar_telefone"] is not None else ""
-        apps.append(dict(code=r["mar_codigo"], date=r["mar_data"], digits=re.sub("[^0-9]", "", tel)[:20],
+        apps.append(dict(code=r["mar_codigo"], date=r["mar_data"], digits=re.sub("[^0-9]", "", tel),
                          token=r["mar_notif_token"], cancelado=r["mar_cancelado"]))
     ts = [x["received_at"].replace(tzinfo=None) if x["received_at"] else None for x in req]
     _, state = folds.fold_replies([(x["seq"], t, x["rota"], x["corpo"]) for x, t in zip(req, ts)], apps)
@@ -72,7 +72,7 @@ def _reply_days(root: str) -> dict:
     apps = []
     for r in m:
         tel = r["mar_telefone"].decode("latin-1") if r["mar_telefone"] is not None else ""
-        apps.append(dict(code=r["mar_codigo"], date=r["mar_data"], digits=re.sub("[^0-9]", "", tel)[:20],
+        apps.append(dict(code=r["mar_codigo"], date=r["mar_data"], digits=re.sub("[^0-9]", "", tel),
                          token=r["mar_notif_token"], cancelado=r["mar_cancelado"]))
     rows = [(x["seq"], x["received_at"].replace(tzinfo=None) if x["received_at"] else None, x["rota"], x["corpo"]) for x in req]
     out, _ = folds.fold_replies(rows, apps)

@@ -1,11 +1,13 @@
 """A quality classifier: n-gram indicators scaled by naive Bayes ratios under a
 linear support vector machine.
 
-A word's shape is its sequence of character classes, with a mark if it repeats
-the word before: ``Hello,`` is ``Aa,``. Features are the sets of one to three
-consecutive shapes that occur in a text, hashed to ``FEATURES`` numbers. Each is
-scaled by the log ratio of its frequencies in good and bad texts; a hinge-loss
-model over them is fitted by dual coordinate descent.
+Features are the sets of words, pairs of consecutive words and runs of one to three
+consecutive word shapes that occur in a text, hashed to ``FEATURES`` numbers. Words
+are compared by their letters and digits, without regard to case. A word's shape is
+its sequence of character classes, with a mark if it repeats the word before:
+``Hello,`` is ``Aa,``. Each feature is scaled by the log ratio of its frequencies in
+good and bad texts; a hinge-loss model over them is fitted by dual coordinate
+descent. Words and shapes weigh the same in a text, however many it has of each.
 """
 
 from __future__ import annotations
@@ -21,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm.shared import fold, read_table, saved
+from clinicflow.llm.shared import fold, read_table
 
-FEATURES = 1 << 18
+SHAPE_BITS, WORD_BITS = 18, 20
+FEATURES = (1 << SHAPE_BITS) + (1 << WORD_BITS)
 MAX_FIT_ROWS = 20_000
 MIN_SCORE = 0.7
+MIX = np.uint64(0x9E3779B97F4A7C15)
 HELD_OUT_FOLDS, HELD_OUT = 4, 2
 
 
@@ -35,42 +39,45 @@ def _class(c: str) -> str:
     return "9" if c.isdigit() else c
 
 
-class Shapes(dict):
-    """The hashed shape of each word seen, forgotten when there are too many."""
+class Words(dict):
+    """The hashed shape (low half) and letters (high half) of each word seen, forgotten when there are too many."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > 200_000:
             self.clear()
         shape = "".join(k for k, _ in groupby(map(_class, word)))
-        self[word] = value = zlib.crc32(shape.encode("utf-8", "replace")) & 0x7FFFFFFF
+        letters = word.lower() if word.isalnum() else "".join(filter(str.isalnum, word.lower())) or word
+        shape, letters = (zlib.crc32(t.encode("utf-8", "replace")) for t in (shape, letters))
+        self[word] = value = letters << 32 | shape & 0x7FFFFFFF
         return value
 
 
-def shape_ngrams(text: str, shapes: Shapes) -> np.ndarray:
-    """Sorted numbers of the distinct shape n-grams of a text; an empty text has one of its own."""
+def _numbers(hashed: list[np.ndarray], bits: int) -> np.ndarray:
+    """Sorted distinct numbers of ``bits`` bits for n-gram hashes."""
+    found = np.concatenate(hashed)
+    return np.unique((found ^ (found >> np.uint64(29))) * MIX >> np.uint64(64 - bits)).astype(np.int32)
+
+
+def text_ngrams(text: str, seen: Words) -> np.ndarray:
+    """Sorted numbers of the distinct shape and word n-grams of a text; an empty text has one of its own."""
     words = text.split()
     if not words:
         return np.zeros(1, dtype=np.int32)
-    one = np.fromiter(map(shapes.__getitem__, words), np.uint64, len(words))
+    both = np.fromiter(map(seen.__getitem__, words), np.uint64, len(words))
+    one, word = both & np.uint64(0xFFFFFFFF), both >> np.uint64(32)
     one[1:] += np.fromiter(map(eq, words[1:], words), np.uint64, len(words) - 1) << np.uint64(32)
-    mix = np.uint64(0x9E3779B97F4A7C15)
-    two = one[:-1] * mix + one[1:]
-    three = two[:-1] * mix + one[2:]
-    hashed = np.concatenate([one * mix, two * mix + np.uint64(1), three * mix + np.uint64(2)])
-    return np.unique((hashed ^ (hashed >> np.uint64(29))) * mix >> np.uint64(46)).astype(np.int32)
+    two = one[:-1] * MIX + one[1:]
+    three = two[:-1] * MIX + one[2:]
+    shapes = _numbers([one * MIX, two * MIX + np.uint64(1), three * MIX + np.uint64(2)], SHAPE_BITS)
+    pairs = (word[:-1] * MIX + word[1:]) * MIX + np.uint64(1)
+    return np.concatenate([shapes, _numbers([word * MIX, pairs], WORD_BITS) + np.int32(1 << SHAPE_BITS)])
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shapes = Shapes()
-    for batch in batches:
-        found = [shape_ngrams(t or "", shapes) for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "features"])
-
-
-def text_features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the n-gram numbers of each text, saved for training and scoring."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return saved(rows.mapInArrow(_features, "doc_id long, features array<int>"), "text-features")
+def row_values(features: np.ndarray) -> np.ndarray:
+    """The indicators of a text's features, with half of its unit length for shapes and half for words."""
+    shapes = int(np.searchsorted(features, 1 << SHAPE_BITS))
+    sizes = np.array([shapes, len(features) - shapes])
+    return np.repeat(1 / np.sqrt(2 * np.maximum(sizes, 1)), sizes).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -82,19 +89,34 @@ class QualityModel:
     offset: float
 
     def margin(self, features: np.ndarray) -> float:
-        return float(self.weights[features].sum() / np.sqrt(max(len(features), 1)))
+        return float(self.weights[features] @ row_values(features))
 
     def score(self, features: np.ndarray) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(features) + self.offset, -30, 30))))
 
 
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's texts have each feature, and how many of those are good."""
+    seen, good, n = Words(), np.zeros(FEATURES, dtype=np.int64), np.zeros(FEATURES, dtype=np.int64)
+    for batch in batches:
+        for quality, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            features = text_ngrams(text or "", seen)
+            n[features] += 1
+            good[features] += quality
+    found = np.flatnonzero(n)
+    for i in range(0, len(found), 1 << 16):
+        part = found[i : i + (1 << 16)]
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(good[part]), pa.array(n[part])], ["feature", "good", "n"])
+
+
 def log_count_ratios(labelled: DataFrame) -> np.ndarray:
-    """Log ratio of each feature's smoothed frequency in good and bad texts, over all labelled rows."""
-    good = F.sum("quality").alias("good")
-    counts = labelled.select("quality", F.explode("features").alias("feature")).groupBy("feature").agg(good, F.count("*").alias("n")).toPandas()
+    """Log ratio of each feature's smoothed frequency in good and bad texts, over all rows of ``quality, text``."""
+    parts = labelled.select("quality", "text").mapInArrow(_feature_counts, "feature int, good long, n long")
+    counts = parts.groupBy("feature").agg(F.sum("good").alias("good"), F.sum("n").alias("n")).toArrow()
+    feature, good, n = (counts.column(c).to_numpy() for c in ("feature", "good", "n"))
     positive, negative = np.ones(FEATURES), np.ones(FEATURES)
-    positive[counts["feature"]] += counts["good"]
-    negative[counts["feature"]] += counts["n"] - counts["good"]
+    positive[feature] += good
+    negative[feature] += n - good
     return np.log(positive / positive.sum()) - np.log(negative / negative.sum())
 
 
@@ -104,7 +126,8 @@ def dual_coordinate_descent(rows: list[np.ndarray], labels: np.ndarray, scale: n
     ``labels`` are +1 and -1. Each step solves for one row's dual variable.
     """
     weights, alpha = np.zeros(len(scale)), np.zeros(len(rows))
-    values = [scale[r] / np.sqrt(len(r)) for r in rows]
+    scale = scale.astype(np.float32)
+    values = [scale[r] * row_values(r) for r in rows]
     norms = [float(v @ v) for v in values]
     order = np.random.default_rng(0)
     for _ in range(passes):
@@ -128,7 +151,14 @@ def logistic_curve(margins: np.ndarray, good: np.ndarray, steps: int = 50) -> tu
     return max(float(w[0]), 1e-3), float(w[1])
 
 
-def fit_quality(features: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> QualityModel:
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = Words()
+    for batch in batches:
+        found = [text_ngrams(t or "", seen) for t in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "quality", "features"])
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> QualityModel:
     """A model of ``labels.quality`` (1 good, 0 bad; other values are ignored).
 
     The ratios come from all labelled rows. The model over them is fitted on at
@@ -136,35 +166,40 @@ def fit_quality(features: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_
     logistic curve. Without labelled rows every text scores one half.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    labelled = saved(features.join(known, "doc_id"), "labelled-features")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").select("quality", "features").limit(max_rows).toArrow()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    # chosen by id first, so that only the chosen texts are moved
+    chosen = docs.select("doc_id").join(known, "doc_id").orderBy(*order).limit(max_rows).distinct()
+    texts = docs.join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long").alias("doc_id"), "quality", "text")
+    sample = texts.mapInArrow(_features, "doc_id long, quality int, features array<int>").orderBy(*order).limit(max_rows).toArrow()
     good = np.array(sample.column("quality").to_pylist(), dtype=float)
     rows = [r.values.to_numpy() for r in sample.column("features")]
     if not len(rows):
         return QualityModel(np.zeros(FEATURES), 1.0, 0.0)
     curve = np.arange(len(rows)) % 5 == 4 if len(rows) >= 50 else np.ones(len(rows), dtype=bool)
     fit = ~curve if len(rows) >= 50 else curve
-    weights = dual_coordinate_descent([r for r, f in zip(rows, fit) if f], 2 * good[fit] - 1, log_count_ratios(labelled))
+    ratios = log_count_ratios(docs.join(known, "doc_id"))
+    weights = dual_coordinate_descent([r for r, f in zip(rows, fit) if f], 2 * good[fit] - 1, ratios)
     model = QualityModel(weights, 1.0, 0.0)
     margins = np.array([model.margin(r) for r, c in zip(rows, curve) if c])
     return QualityModel(weights.astype(np.float32), *logistic_curve(margins, good[curve]))
 
 
-def score_quality(features: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id, score`` for every row, from 0 (bad) to 1 (good)."""
-    shared = features.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Words()
         for batch in batches:
-            scores = [shared.value.score(r.values.to_numpy()) for r in batch.column(1)]
+            scores = [shared.value.score(text_ngrams(t or "", seen)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    return features.mapInArrow(run, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document, learned from three quarters of the labels."""
-    features = text_features(read_table(spark, root, "documents"))
-    model = fit_quality(features, read_table(spark, root, "labels").where(fold(HELD_OUT_FOLDS) != HELD_OUT))
-    scores = score_quality(features, model)
+    docs = read_table(spark, root, "documents")
+    model = fit_quality(docs, read_table(spark, root, "labels").where(fold(HELD_OUT_FOLDS) != HELD_OUT))
+    scores = score_quality(docs, model)
     return scores.select("doc_id", (fold(HELD_OUT_FOLDS) == HELD_OUT).alias("held_out"), "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"))

@@ -198,14 +198,24 @@ def test_quality_of_held_out_texts(spark):
     rng = np.random.default_rng(4)
     word = lambda: "".join(rng.choice(list("abcdef"), 5))
     texts = [" ".join(word() + ("!!" if i % 2 else "") for _ in range(20)) for i in range(200)] + ["", None]
-    features = quality.text_features(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(100)] + [(5, None), (None, 1)], "doc_id long, quality int")
-    scores = {r.doc_id: r.score for r in quality.score_quality(features, quality.fit_quality(features, labels)).collect()}
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()}
     assert len(scores) == 202 and all((scores[i] >= 0.7) == (i % 2 == 0) for i in range(100, 200))
-    unlabelled = quality.score_quality(features, quality.fit_quality(features, labels.where("false")))
+    unlabelled = quality.score_quality(docs, quality.fit_quality(docs, labels.where("false")))
     assert {r.score for r in unlabelled.collect()} == {0.5}
 
 
+def test_quality_depends_on_the_words(spark):
+    # Made-up texts that look alike; only their words tell the good from the bad.
+    rng = np.random.default_rng(5)
+    words = [["river", "stone", "garden", "letter", "window"], ["casino", "pills", "bonus", "cheap", "winner"]]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words[i % 2], 20))) for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(100)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()}
+    assert all((scores[i] >= 0.7) == (i % 2 == 0) for i in range(100, 200))
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -147,13 +147,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text has a language."""
+    """The rows of ``docs``, with all their columns, whose text has a language.
+
+    Any text with a letter has one, also if ``prototypes`` is empty and cannot name it.
+    """
     predict, place = _predict(prototypes), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(place)
             for found in predict(iter([pa.RecordBatch.from_arrays([texts, texts], ["doc_id", "text"])])):
-                yield batch.filter(pa.array([language != UNKNOWN for language in found.column("lang_pred").to_pylist()]))
+                named = zip(found.column("lang_pred").to_pylist(), texts.to_pylist())
+                yield batch.filter(pa.array([language != UNKNOWN or len(trigrams(text or "")) > 0 for language, text in named], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

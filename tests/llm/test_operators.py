@@ -192,6 +192,7 @@ def test_languages_of_held_out_texts(spark):
     assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (90, 91, 92))
     assert language.in_known_languages(docs, prototypes).count() == 80
     assert {r.lang_pred for r in language.predict_languages(docs, {}).collect()} == {"und"}
+    assert language.in_known_languages(docs, {}).count() == 80
 
 
 def test_quality_of_held_out_texts(spark):

@@ -7,17 +7,43 @@ applies all of them, writing every stage's result to shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm import decontaminate, exact_dedup, language, packing, simhash
-from clinicflow.llm.shared import read_table, saved
+from clinicflow.llm.shared import read_table, saved, text_of
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+ROW = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, saved so that it stays the same.
+
+    A ``doc_id`` may be null, or stand on several rows or texts.
+    """
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The texts of ``rows``, named by their row keys."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` but those whose row key is in ``dropped``, without their keys."""
+    return rows.join(dropped.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
+
+
+def first_of_groups(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The first row of each group by ``order``, then by ``doc_id`` with null last.
+
+    ``groups`` has the row key and ``group_id`` of every row.
+    """
+    places = [c.alias(f"place{i}") for i, c in enumerate([*order, F.col("doc_id").isNull(), F.col("doc_id")])]
+    members = saved(rows.select(ROW, F.struct(*places, ROW).alias("place")).join(groups, ROW), "group-members")
+    first = members.groupBy("group_id").agg(F.min("place")[ROW].alias(ROW))
+    return without(rows, members.join(first, ROW, "left_anti"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -27,17 +53,23 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of texts that agree but for white space, the longest stays."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    rows = with_row_keys(docs)
+    groups = exact_dedup.exact_duplicates(by_row(rows)).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group_id"))
+    return first_of_groups(rows, groups, -F.length(text_of(rows)))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each near-duplicate component, the document with the smallest id stays."""
-    return without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    rows = with_row_keys(docs)
+    groups = simhash.near_duplicates(by_row(rows)).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group_id"))
+    return first_of_groups(rows, groups)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that repeat a benchmark passage go."""
-    return without(docs, decontaminate.contaminated_words(docs, read_table(spark, root, "benchmark")).where("contaminated"))
+    rows = with_row_keys(docs)
+    found = decontaminate.contaminated_words(by_row(rows), read_table(spark, root, "benchmark"))
+    return without(rows, found.where("contaminated").select(F.col("doc_id").alias(ROW)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ prototype has the largest cosine with it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,14 +34,14 @@ def letter_vectors(dimensions: int) -> np.ndarray:
 
 @lru_cache
 def symbol_of_code_point() -> np.ndarray:
-    """Letters of the basic plane share ``SYMBOLS - 1`` symbols; others are 0."""
-    return np.array([1 + p % (SYMBOLS - 1) if chr(p).isalpha() else 0 for p in range(0x10000)], dtype=np.int64)
+    """Letters share ``SYMBOLS - 1`` symbols; all other characters, emoji too, are 0."""
+    return np.array([1 + p % (SYMBOLS - 1) if chr(p).isalpha() else 0 for p in range(sys.maxunicode + 1)], dtype=np.int64)
 
 
 def trigrams(text: str) -> np.ndarray:
     """Codes of all letter trigrams of a text, word ends included; empty if it has no letter."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
-    symbols = np.where(points < 0x10000, symbol_of_code_point()[np.minimum(points, 0xFFFF)], 1 + points % (SYMBOLS - 1))
+    symbols = symbol_of_code_point()[points]
     if not symbols.any():
         return np.empty(0, dtype=np.int64)
     symbols = symbols[np.append(True, (symbols[1:] != 0) | (symbols[:-1] != 0))]

@@ -184,12 +184,13 @@ def test_chats_keep_the_longest_log(spark, span):
 def test_languages_of_held_out_texts(spark):
     rng = np.random.default_rng(2)
     words = {"xx": ["abra", "kada", "brabra", "dakar"], "yy": ["ziwu", "wizzu", "uwiz", "zuzu"]}
-    rows = [(i, " ".join(rng.choice(words[k], 12)), k) for i, k in enumerate(["xx", "yy"] * 40)] + [(90, None, "xx"), (91, "12 !", None), (92, "", None)]
+    rows = [(i, " ".join(rng.choice(words[k], 12)), k) for i, k in enumerate(["xx", "yy"] * 40)] + [(90, None, "xx"), (91, "12 !", None), (92, "", None), (93, "😀 🎉🎉", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     prototypes = language.language_prototypes(docs.where("doc_id < 40"))
     got = {r.doc_id: r for r in language.predict_languages(docs, prototypes).collect()}
     assert all(got[i].lang_pred == k and 0 < got[i].score <= 1 for i, t, k in rows[40:80])
-    assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (90, 91, 92))
+    assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (90, 91, 92, 93))
+    assert len(language.trigrams("𐐀𐐁")) == 2 and (language.trigrams("abra 😀 kada") == language.trigrams("abra kada")).all()
     assert language.in_known_languages(docs, prototypes).count() == 80
     assert {r.lang_pred for r in language.predict_languages(docs, {}).collect()} == {"und"}
     assert language.in_known_languages(docs, {}).count() == 80

@@ -9,10 +9,9 @@ built in three steps:
    than ``capacity`` bytes of distinct text is split by the next bit of the hash,
    up to ``MAX_DEPTH`` bits. It never has more than ``2**MAX_DEPTH`` rows, whatever the
    size of the corpus, which is what allows it to be broadcast.
-3. Each task owns some keys of the buckets. It chains the texts whose hashes
-   collide and tells them apart by their bytes, then writes them to the
-   index files. Copies are merged before the shuffle, so a text that makes up a
-   third of the corpus reaches its owner as one row per task.
+3. Texts are grouped by bucket, hash and bytes, which tells apart those whose hashes
+   collide, and written to the index files. Copies are merged before the shuffle,
+   so a text that makes up a third of the corpus arrives as one row per task.
 
 The documents then look up their group in the index by their narrow keys.
 """

@@ -57,6 +57,9 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray, steps: int = 60) -> tu
         terms = weights / away
         slopes = terms / away
         value, slope = 1 + terms.sum(axis=1), slopes.sum(axis=1)
+        found = np.abs(value) <= 16 * EPS * (1 + np.abs(terms).sum(axis=1))  # zero but for rounding
+        if found.all():
+            break
         slope_before = (slopes * before).sum(axis=1)
         low, high = np.where(value < 0, x, low), np.where(value < 0, high, x)
         a, b = left - x, right - x
@@ -66,11 +69,7 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray, steps: int = 60) -> tu
         root = np.sqrt(np.maximum(p * p - 4 * q * c, 0))
         with np.errstate(divide="ignore", invalid="ignore"):  # of both forms, the one without cancellation is taken
             step = np.where(p > 0, 2 * q / (p + root), (p - root) / (2 * c))
-        new = np.where((x + step > low) & (x + step < high), x + step, (low + high) / 2)
-        done = np.abs(new - x) <= 8 * EPS * np.abs(new)
-        x = new
-        if done.all():
-            break
+        x = np.where(found, x, np.where((x + step > low) & (x + step < high), x + step, (low + high) / 2))
     return origin, x
 
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.plans import (
     appointments, attendance, availability, campaigns, catalog, cleansing, conflicts, current, funnel, messages, patients,
-    provider, reminders, replies, reports, responses, sinks, snapshot, transitions,
+    provider, reminders, replies, reports, responses, sinks, snapshot, timeline, transitions,
 )
 from clinicflow.session import output_folder
-from clinicflow.sources import snapshots
+from clinicflow.sources import requests, snapshots
 from clinicflow.sources.tables import load_tables
 
 AS_OF = dt.date(2024, 1, 19)
@@ -257,21 +258,30 @@ def daily_survey_run(
 # shared folder, and returns one outcome per request.
 
 def parse_action_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Screened patient-action requests; the rejected ones are also kept apart with their reason."""
-    return transitions.quarantine(
-        transitions.parse_action_requests(load_tables(spark, root)), out or output_folder(spark, "action-requests", root)
-    )
+    """Screened patient-action requests; the rejected ones are also kept apart for good, with their reason."""
+    folder = out or output_folder(spark, "action-requests", root)
+    screened = sinks.staged(transitions.parse_action_requests(load_tables(spark, root)), folder)
+    timeline.record_once(screened.where("reject_reason IS NOT NULL"), f"{folder}/rejected", "seq")
+    return screened
 
 
 def apply_patient_actions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Answer the logged requests; the answers and the appointments they leave are kept (see :mod:`clinicflow.plans.timeline`)."""
     t = load_tables(spark, root)
-    done = transitions.publish_actions(t, transitions.action_outcomes(t), out or output_folder(spark, "patient-actions", root))
+    done = timeline.apply_requests(t, requests.actions(t.requisicoes, include_reset=True), out or output_folder(spark, "patient-actions", root))
     return done.select(*transitions.OUTCOME_COLUMNS)
 
 
+def status_timeline(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every status change of every appointment: those stored before, then those of all applied logs."""
+    return timeline.status_timeline(load_tables(spark, root), out or output_folder(spark, "patient-actions", root))
+
+
 def reset_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Set every appointment that a reset request names to status 40, whatever its status or date."""
     t = load_tables(spark, root)
-    done = transitions.publish_actions(t, transitions.reset_outcomes(t), out or output_folder(spark, "status-resets", root))
+    resets = requests.actions(t.requisicoes.where(F.col("rota") == requests.RESET_ROUTE), include_reset=True)
+    done = timeline.apply_requests(t, resets, out or output_folder(spark, "status-resets", root), "reset")
     return done.select("seq", "codigo", "outcome", "status_before", "status_after")
 
 

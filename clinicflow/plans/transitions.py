@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions import status as st
 from clinicflow.operators.replay import DEFAULT_CHUNK_WIDTH, final_status, replay
-from clinicflow.plans.sinks import publish, staged
+from clinicflow.plans.sinks import staged
 from clinicflow.sources import requests as rq
 from clinicflow.sources import snapshots
 from clinicflow.sources.tables import Tables
 
 # Status each action leaves; a confirm (None) depends on the current status.
 ACTION_TARGETS = {"confirmar": None, "cancelar": st.CANCELLED, "reagendar": st.RESCHEDULED, "reset": st.WHATSAPP, "sent": st.SENT}
+ANSWER_SCHEMA = "seq long, received_at timestamp, codigo long, action string, outcome string, status_before int, status_after int"
 OUTCOME_COLUMNS = ["seq", "codigo", "action", "outcome", "status_before", "status_after"]
 
 
@@ -54,19 +55,6 @@ def parse_action_requests(t: Tables) -> DataFrame:
     return screen_requests(t, rq.actions(t.requisicoes)).select("seq", "codigo", "action", "reject_reason")
 
 
-def quarantine(screened: DataFrame, folder: str) -> DataFrame:
-    """Keep rejected requests with their reason apart, and return all screened requests.
-
-    A rerun replaces the rejects of every action it screens.
-    """
-    screened = staged(screened, folder)
-    publish(
-        screened.where(F.col("reject_reason").isNotNull()), f"{folder}/rejected", ["action"],
-        covers=screened.select("action").distinct(),
-    )
-    return screened
-
-
 def _target(action: F.Column) -> F.Column:
     expr = F.lit(None).cast("int")
     for a, v in ACTION_TARGETS.items():
@@ -118,41 +106,18 @@ def apply_patient_actions(t: Tables, chunk_width: int = DEFAULT_CHUNK_WIDTH) ->
     return action_outcomes(t, chunk_width).select(*OUTCOME_COLUMNS)
 
 
-def reset_outcomes(t: Tables, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Status-reset requests: every known appointment becomes 40, whatever its status or date."""
-    reqs = rq.actions(t.requisicoes.where(F.col("rota") == rq.RESET_ROUTE), include_reset=True)
-    return replay_requests(t, reqs, "reset", chunk_width)
-
-
-def status_history(outcomes: DataFrame) -> DataFrame:
-    """History rows of the requests that were applied."""
-    return outcomes.where(F.col("outcome").isin("applied", "reset")).select(
-        F.col("codigo").alias("mar_codigo"), "seq", "received_at", "action", "status_before", "status_after"
-    )
-
-
-def appointments_with_status(t: Tables, outcomes: DataFrame) -> DataFrame:
-    """The appointment table with each replayed appointment's last status; other columns unchanged."""
-    applied = outcomes.where(F.col("status_after").isNotNull()).select(
-        F.col("codigo").alias("code"), "seq", "status_after"
-    )
-    last = final_status(applied).select(F.col("code").alias("mar_codigo"), F.col("status").alias("_new"))
-    m = t.marcacao
-    return m.join(last, "mar_codigo", "left").withColumn(
+def with_statuses(appointments: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The appointment table with the new ``status`` of each ``mar_codigo`` in ``statuses``; other columns unchanged."""
+    last = statuses.select("mar_codigo", F.col("status").alias("_new"))
+    return appointments.join(last, "mar_codigo", "left").withColumn(
         "mar_ligou", F.coalesce(F.col("_new"), F.col("mar_ligou")).cast("int")
-    ).select(*m.columns)
-
+    ).select(*appointments.columns)
 
-def publish_actions(t: Tables, outcomes: DataFrame, folder: str) -> DataFrame:
-    """Write the appointment table after the requests and their status changes; returns the outcomes.
 
-    The appointments go to ``folder/tables`` as a snapshot, the changes to
-    ``folder/history``, one partition per action, which a rerun replaces.
-    """
-    outcomes = staged(outcomes, folder)
-    snapshots.publish(f"{folder}/tables", 1, {"marcacao": appointments_with_status(t, outcomes)})
-    publish(status_history(outcomes), f"{folder}/history", ["action"], covers=outcomes.select("action").distinct())
-    return outcomes
+def appointments_with_status(t: Tables, outcomes: DataFrame) -> DataFrame:
+    """The appointment table with each replayed appointment's last status."""
+    applied = outcomes.where(F.col("status_after").isNotNull()).select(F.col("codigo").alias("code"), "seq", "status_after")
+    return with_statuses(t.marcacao, final_status(applied).withColumnRenamed("code", "mar_codigo"))
 
 
 def booking_outcomes(t: Tables) -> DataFrame:

@@ -26,7 +26,7 @@ from clinicflow.sources.tables import SCHEMAS, Tables
 from clinicflow.streaming import state
 
 STATUS_SCHEMA = "mar_codigo long, mar_ligou int"
-OUTCOME_SCHEMA = "seq long, received_at timestamp, codigo long, action string, outcome string, status_before int, status_after int"
+OUTCOME_SCHEMA = transitions.ANSWER_SCHEMA
 
 
 def appointments_before(base: Tables, state_root: str, batch_id: int) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.plans import (
-    appointments, attendance, availability, campaigns, catalog, cleansing, conflicts, current, funnel, messages, patients,
+    appointments, attendance, availability, campaigns, catalog, cleansing, conflicts, contacts, current, funnel, messages, patients,
     provider, reminders, replies, reports, responses, sinks, snapshot, timeline, transitions,
 )
 from clinicflow.session import output_folder
 from clinicflow.sources import requests, snapshots
-from clinicflow.sources.tables import load_tables
+from clinicflow.sources.tables import Tables, load_tables
 
 AS_OF = dt.date(2024, 1, 19)
 
@@ -353,6 +353,57 @@ def duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
     return patients.duplicate_patients(load_tables(spark, root))
 
 
+# Messages, contacts and deliveries ---------------------------------------------------
+
+def _messages(spark: SparkSession, root: str, first: dt.date, last: dt.date) -> tuple[Tables, DataFrame, DataFrame]:
+    """The tables, the campaigns' messages but rejected surveys, and the receipts of these."""
+    t = load_tables(spark, root)
+    messages = campaigns.outgoing_messages(t, _runs(spark, first, last)).where((F.col("campaign") == campaigns.REMINDER) | (F.col("outcome") == "queued"))
+    return t, messages, provider.message_receipts(t, messages)
+
+
+def resolve_contacts(spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN) -> DataFrame:
+    """The contact that each outgoing message goes to, or that one must be created."""
+    t, messages, _ = _messages(spark, root, first, last)
+    return contacts.resolve_contacts(messages, provider.contact_book(t))[0]
+
+
+def reconcile_contact_ids(spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN) -> DataFrame:
+    """The contacts that the messages need to be created, with the ids from the provider's responses."""
+    t, messages, receipts = _messages(spark, root, first, last)
+    return contacts.reconcile_contact_ids(contacts.resolve_contacts(messages, provider.contact_book(t))[1], receipts)
+
+
+def update_contact_fields(spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN) -> DataFrame:
+    """The contact book with the created contacts and every message's fields written to its contact."""
+    t, messages, receipts = _messages(spark, root, first, last)
+    book = provider.contact_book(t)
+    created = contacts.reconcile_contact_ids(contacts.resolve_contacts(messages, book)[1], receipts).where("created").drop("created")
+    # the provider may have answered with a contact that the book has under another phone
+    return contacts.update_contact_fields(book.unionByName(created.join(book, "contact_id", "left_anti")), messages)
+
+
+def mark_sent(spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN) -> DataFrame:
+    """Each reminder with its appointment's status: 44 once contact, fields and message were delivered."""
+    t, messages, receipts = _messages(spark, root, first, last)
+    return contacts.mark_sent(t, messages, receipts)
+
+
+def write_audit_log(
+    spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN, out: str | None = None,
+) -> DataFrame:
+    """One timestamped outcome per campaign recipient, written by campaign and day; a rerun replaces its days."""
+    t = load_tables(spark, root)
+    messages = campaigns.outgoing_messages(t, _runs(spark, first, last))
+    delivered = contacts.delivery_status(messages, provider.message_receipts(t, messages))
+    # a message without any receipt has not been tried
+    tried = delivered.join(provider.message_receipts(t, messages), "message_id", "left_semi")
+    path, by = out or output_folder(spark, "audit-log", root), ["campaign", "run_date"]
+    log = contacts.audit_log(messages, tried, dt.datetime.now(dt.timezone.utc))
+    sinks.write_parquet(log, path, by, covers=_runs(spark, first, last).withColumn("campaign", F.explode(F.array(F.lit(campaigns.REMINDER), F.lit(campaigns.SURVEY)))))
+    return sinks.read_published(spark, path, by, log.schema).select(*log.columns)
+
+
 # Reminders and what came of them ----------------------------------------------------
 
 def close_reminder_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

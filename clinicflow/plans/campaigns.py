@@ -323,6 +323,12 @@ def composed_reminders(t: Tables, hit: DataFrame, template: str = REMINDER_TEMPL
     ).drop("_hora")
 
 
+def outgoing_messages(t: Tables, runs: DataFrame) -> DataFrame:
+    """Every message of both campaigns with its ``outcome`` so far: queued, or why it isn't sent."""
+    surveys = survey_outbox(t, runs).select(*OUTBOX_COLUMNS, F.coalesce("reject_reason", F.lit("queued")).alias("outcome"))
+    return reminder_outbox(t, runs).select(*OUTBOX_COLUMNS, "outcome").unionByName(surveys)
+
+
 def survey_outbox(t: Tables, runs: DataFrame, template: str = SURVEY_TEMPLATE) -> DataFrame:
     """Outbox rows of the daily survey run for every audience row, with ``reject_reason``."""
     inv = survey_invitations(survey_audience(t, runs))

@@ -70,7 +70,7 @@ def resolve_contacts(messages: DataFrame, contacts: DataFrame, opt_in: str = "1"
     needed = msgs.where(F.col("phone") != "").join(existing.select("phone"), "phone", "left_anti")
     first = needed.groupBy("phone").agg(F.min_by(F.col("contact_name"), _message_order(needed)).alias("name"))
     created = first.select(
-        F.lit(None).cast("string").alias("contact_id"),
+        F.lit(None).cast(contacts.schema["contact_id"].dataType).alias("contact_id"),
         "phone",
         default_if_blank(F.col("name"), DEFAULT_PATIENT_NAME).alias("name"),
         strip_first_country_code(F.col("phone")).alias("number"),
@@ -92,7 +92,8 @@ def reconcile_contact_ids(created: DataFrame, receipts: DataFrame) -> DataFrame:
     ids = F.coalesce(*[F.nullif(F.get_json_object(F.col("response"), p), F.lit("")) for p in CONTACT_ID_PATHS])
     answers = receipts.where((F.col("stage") == "contact") & F.col("ok")).select("phone", "seq", ids.alias("new_id"))
     per_phone = answers.where(F.col("new_id").isNotNull()).groupBy("phone").agg(F.min_by("new_id", "seq").alias("new_id"))
-    out = created.join(per_phone, "phone", "left")
+    new_id = F.col("new_id").try_cast(created.schema["contact_id"].dataType)
+    out = created.join(per_phone.withColumn("new_id", new_id), "phone", "left")
     return out.select(
         F.coalesce(F.col("contact_id"), F.col("new_id")).alias("contact_id"),
         *[c for c in created.columns if c != "contact_id"],

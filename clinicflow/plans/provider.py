@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions import status as st
-from clinicflow.plans.campaigns import composed_reminders
-from clinicflow.plans.contacts import CONTACT_ID_PATHS, merged_fields
+from clinicflow.plans.campaigns import REMINDER, composed_reminders, message_id
+from clinicflow.plans.contacts import CONTACT_ID_PATHS, merged_fields, strip_first_country_code
 from clinicflow.plans.sinks import publish, staged
 from clinicflow.sources import snapshots
 from clinicflow.sources.requests import integer_text, is_json_object
@@ -47,6 +47,28 @@ def delivered_stages(t: Tables) -> DataFrame:
     )
 
 
+def message_receipts(t: Tables, messages: DataFrame) -> DataFrame:
+    """The receipts of reminder ``messages``, each with its message and phone and whether its stage succeeded.
+
+    A contact stage without a usable contact id in its response has failed.
+    """
+    ok = F.col("http_status").between(200, 299) & ((F.col("stage") != "contact") | contact_id(F.col("response")).isNotNull())
+    found = t.receipts.where(F.col("run_date").isNotNull() & F.col("mar_codigo").isNotNull()).select(
+        message_id(F.lit(REMINDER), F.col("run_date"), F.col("mar_codigo")).alias("message_id"),
+        F.col("receipt_id").alias("seq"), "received_at", "stage", F.coalesce(ok, F.lit(False)).alias("ok"), "response",
+    )
+    return found.join(messages.select("message_id", F.col("platform_id").alias("phone")), "message_id")
+
+
+def contact_book(t: Tables) -> DataFrame:
+    """The provider's contacts with all columns that a new contact gets; the stored book lacks some, which are null."""
+    return t.contacts.select(
+        "contact_id", "phone", "name", strip_first_country_code(F.col("phone")).alias("number"), F.lit(None).cast("int").alias("ddi"),
+        F.lit(None).cast("string").alias("default_language"), F.lit(None).cast("string").alias("opt_in"),
+        contact_fields(F.col("fields")).alias("fields"),
+    )
+
+
 def message_outcomes(t: Tables) -> DataFrame:
     """One row per message: its outcome and the appointment's status before and after."""
     outcome = (

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,15 +151,22 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def in_known_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text has a language.
 
-    Any text with a letter has one, also if ``prototypes`` is empty and cannot name it.
+    Any text with a letter has one, also if ``prototypes`` is empty and cannot name it. A
+    null in the column ``lang``, if there is one, becomes the predicted language.
     """
     predict, place = _predict(prototypes), docs.columns.index("text")
+    lang = docs.columns.index("lang") if "lang" in docs.columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(place)
             for found in predict(iter([pa.RecordBatch.from_arrays([texts, texts], ["doc_id", "text"])])):
-                named = zip(found.column("lang_pred").to_pylist(), texts.to_pylist())
-                yield batch.filter(pa.array([language != UNKNOWN or len(trigrams(text or "")) > 0 for language, text in named], pa.bool_()))
+                predicted = found.column("lang_pred")
+                named = zip(predicted.to_pylist(), texts.to_pylist())
+                kept = pa.array([language != UNKNOWN or len(trigrams(text or "")) > 0 for language, text in named], pa.bool_())
+                if lang is not None:
+                    known = pc.if_else(pc.equal(predicted, UNKNOWN), None, predicted)
+                    batch = batch.set_column(lang, batch.schema.field(lang), pc.coalesce(batch.column(lang), known.cast(batch.schema.field(lang).type)))
+                yield batch.filter(kept)
 
     return docs.mapInArrow(run, docs.schema)

@@ -95,28 +95,11 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(features) + self.offset, -30, 30))))
 
 
-def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's texts have each feature, and how many of those are good."""
-    seen, good, n = Words(), np.zeros(FEATURES, dtype=np.int64), np.zeros(FEATURES, dtype=np.int64)
-    for batch in batches:
-        for quality, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            features = text_ngrams(text or "", seen)
-            n[features] += 1
-            good[features] += quality
-    found = np.flatnonzero(n)
-    for i in range(0, len(found), 1 << 16):
-        part = found[i : i + (1 << 16)]
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(good[part]), pa.array(n[part])], ["feature", "good", "n"])
-
-
-def log_count_ratios(labelled: DataFrame) -> np.ndarray:
-    """Log ratio of each feature's smoothed frequency in good and bad texts, over all rows of ``quality, text``."""
-    parts = labelled.select("quality", "text").mapInArrow(_feature_counts, "feature int, good long, n long")
-    counts = parts.groupBy("feature").agg(F.sum("good").alias("good"), F.sum("n").alias("n")).toArrow()
-    feature, good, n = (counts.column(c).to_numpy() for c in ("feature", "good", "n"))
+def log_count_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+    """Log ratio of each feature's smoothed frequency in good and bad texts."""
     positive, negative = np.ones(FEATURES), np.ones(FEATURES)
-    positive[feature] += good
-    negative[feature] += n - good
+    for features, is_good in zip(rows, good):
+        (positive if is_good else negative)[features] += 1
     return np.log(positive / positive.sum()) - np.log(negative / negative.sum())
 
 
@@ -161,10 +144,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> QualityModel:
     """A model of ``labels.quality`` (1 good, 0 bad; other values are ignored).
 
-    The ratios come from all labelled rows. The model over them is fitted on at
-    most ``max_rows`` rows, chosen by a hash of their ids; a fifth of them sets the
-    logistic curve. Without labelled rows every text scores one half.
+    It is fitted on at most ``max_rows`` labelled rows, chosen by a hash of their ids; a
+    fifth of them sets the logistic curve. Without labelled rows every text scores one half.
     """
+    docs = docs.select("doc_id", "text")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     # chosen by id first, so that only the chosen texts are moved
@@ -177,8 +160,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS
         return QualityModel(np.zeros(FEATURES), 1.0, 0.0)
     curve = np.arange(len(rows)) % 5 == 4 if len(rows) >= 50 else np.ones(len(rows), dtype=bool)
     fit = ~curve if len(rows) >= 50 else curve
-    ratios = log_count_ratios(docs.join(known, "doc_id"))
-    weights = dual_coordinate_descent([r for r, f in zip(rows, fit) if f], 2 * good[fit] - 1, ratios)
+    fitted = [r for r, f in zip(rows, fit) if f]
+    weights = dual_coordinate_descent(fitted, 2 * good[fit] - 1, log_count_ratios(fitted, good[fit]))
     model = QualityModel(weights, 1.0, 0.0)
     margins = np.array([model.margin(r) for r, c in zip(rows, curve) if c])
     return QualityModel(weights.astype(np.float32), *logistic_curve(margins, good[curve]))

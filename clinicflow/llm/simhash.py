@@ -166,18 +166,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """One row per document: ``doc_id, fingerprint`` (16 hexadecimal digits) and ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits.
-    ``component_id`` is the smallest ``doc_id`` that links lead to. Texts without
-    words have fingerprint zero and are linked like any other; a null ``doc_id``
-    counts as the largest.
+    ``component_id`` is the smallest ``doc_id`` that links lead to, or null if no document
+    there has one. Texts without words have fingerprint zero and are linked like any other.
     """
     prints = saved(fingerprints(docs, shingle_words), "fingerprints")
-    classes = saved(prints.groupBy("fingerprint").agg(F.coalesce(F.min("doc_id"), F.lit(2**63 - 1)).alias("first_id")), "fingerprint-classes")
+    classes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     masks = F.explode(F.array(*[F.lit(m).cast("long") for m in cell_masks(classes.count(), max_bits)]))
-    cells = classes.select(masks.alias("mask"), "fingerprint", "first_id")
-    cells = cells.select("mask", F.col("mask").bitwiseAND(F.col("fingerprint")).alias("cell"), "fingerprint", "first_id")
+    cells = classes.select(masks.alias("mask"), "fingerprint")
+    cells = cells.select("mask", F.col("mask").bitwiseAND(F.col("fingerprint")).alias("cell"), "fingerprint", F.col("fingerprint").alias("node"))
     links = cells.repartition("mask", "cell").sortWithinPartitions("mask", "cell").mapInArrow(_links_of_cells(max_bits), "a long, b long")
     found = components(links.where("a > b"))
-    classes = classes.join(found, classes["first_id"] == found["node"], "left").select("fingerprint", F.coalesce("component", "first_id").alias("component_id"))
+    classes = classes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    classes = classes.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    least = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = saved(classes.join(least, "component").select("fingerprint", "component_id"), "fingerprint-components")
     return prints.join(classes, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 

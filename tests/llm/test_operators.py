@@ -54,6 +54,13 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert {i: (got[i].fingerprint, got[i].component_id) for i in ids} == {i: (f"{prints[i]:016x}", component[i]) for i in ids}
 
 
+def test_null_ids_do_not_link_unrelated_texts(spark):
+    one, other = (" ".join(f"{w}{i * i % 97}" for i in range(60)) for w in ("a", "b"))
+    rows = spark.createDataFrame([(5, one), (None, one), (None, other), (None, "something else altogether here")], "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(rows).collect()}
+    assert got == {(5, 5), (None, 5), (None, None)}
+
+
 def test_spanning_links_join_what_is_close():
     rng = np.random.default_rng(0)
     centres = rng.integers(0, 2**64, 5, dtype=np.uint64)
@@ -230,3 +237,10 @@ def test_empty_tables(spark, documents):
     folder = work_folder(spark, "token-files-test")
     token_files.write_token_files(none, folder, vocabulary_path())
     assert token_files.read_token_files(spark, folder).count() == 0
+
+
+def test_quality_ignores_clashing_columns_and_empty_tables(spark, documents):
+    clashing = documents.withColumn("quality", F.lit("x"))
+    labels = spark.createDataFrame([(4, 1), (13, 0), (None, 1), (16, None)], "doc_id long, quality int")
+    for docs, known in ((clashing, labels), (clashing.where("false"), labels), (clashing, labels.where("false"))):
+        assert quality.score_quality(docs, quality.fit_quality(docs, known)).count() == docs.count()

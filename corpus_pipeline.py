@@ -7,61 +7,90 @@ applies all of them, writing every stage's result to shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.llm import decontaminate, exact_dedup, language, packing, simhash
 from clinicflow.llm.shared import read_table, saved, text_of
 
 
-ROW = "row_key"
+ROW = "numbered_row"
+#: The numbers of so many input files are sent to every executor.
+MAX_FILES = 100_000
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row, saved so that it stays the same.
+    """``docs`` with a number of its own for every row, in a column that is called ``ROW`` or longer.
 
-    A ``doc_id`` may be null, or stand on several rows or texts.
+    A ``doc_id`` may be null, or stand on several rows or texts. A row read from a file is
+    numbered by its place there, which never changes; other rows, and those of more than
+    ``MAX_FILES`` files, are numbered once and saved.
     """
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    name = row_column(docs)
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("file_path_of_row"), F.col("_metadata.row_index").alias(name))
+        files = saved(placed.select("file_path_of_row").distinct(), "document-files")
+    except AnalysisException:
+        files = None
+    if files is None or files.count() > MAX_FILES:
+        return saved(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+    numbers = files.withColumn("file_number", F.row_number().over(Window.orderBy("file_path_of_row")))
+    key = F.shiftleft(F.col("file_number").cast("long"), 38) + F.col(name)
+    return placed.join(F.broadcast(numbers), "file_path_of_row").select(*[F.col(f"`{c}`") for c in docs.columns], key.alias(name))
+
+
+def row_column(docs: DataFrame) -> str:
+    """``ROW``, made longer if a column of ``docs`` has that name."""
+    name = ROW
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 def by_row(rows: DataFrame) -> DataFrame:
     """The texts of ``rows``, named by their row keys."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
+    return rows.select(F.col(rows.columns[-1]).alias("doc_id"), "text")
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``rows`` but those whose row key is in ``dropped``, without their keys."""
-    return rows.join(dropped.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
+    """``rows`` but those whose row key is a ``doc_id`` of ``dropped``, without their keys.
+
+    The dropped keys are saved first, so that their size is known: if there are few, no text is moved.
+    """
+    key = rows.columns[-1]
+    dropped = saved(dropped.select(F.col("doc_id").alias(key)).distinct(), "dropped-rows")
+    return rows.join(dropped, key, "left_anti").select(*[F.col(f"`{c}`") for c in rows.columns[:-1]])
 
 
 def first_of_groups(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
     """The first row of each group by ``order``, then by ``doc_id`` with null last.
 
-    ``groups`` has the row key and ``group_id`` of every row.
+    ``groups`` has the row key, as ``doc_id``, and ``group_id`` of every row.
     """
     places = [c.alias(f"place{i}") for i, c in enumerate([*order, F.col("doc_id").isNull(), F.col("doc_id")])]
-    members = saved(rows.select(ROW, F.struct(*places, ROW).alias("place")).join(groups, ROW), "group-members")
-    first = members.groupBy("group_id").agg(F.min("place")[ROW].alias(ROW))
-    return without(rows, members.join(first, ROW, "left_anti"))
+    key = F.col(rows.columns[-1]).alias("row")
+    members = saved(rows.select(key.alias("doc_id"), F.struct(*places, key).alias("place")).join(groups, "doc_id"), "group-members")
+    first = members.groupBy("group_id").agg(F.min("place")["row"].alias("doc_id"))
+    return without(rows, members.join(first, "doc_id", "left_anti"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without any letter, which have no language, go."""
+    """Documents without any letter, which have no language, go; the others get one if their ``lang`` is missing."""
     return language.in_known_languages(docs, language.language_prototypes(docs))
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of texts that agree but for white space, the longest stays."""
     rows = with_row_keys(docs)
-    groups = exact_dedup.exact_duplicates(by_row(rows)).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group_id"))
+    groups = exact_dedup.exact_duplicates(by_row(rows)).select("doc_id", F.col("keep_id").alias("group_id"))
     return first_of_groups(rows, groups, -F.length(text_of(rows)))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each near-duplicate component, the document with the smallest id stays."""
     rows = with_row_keys(docs)
-    groups = simhash.near_duplicates(by_row(rows)).select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group_id"))
+    groups = simhash.near_duplicates(by_row(rows)).select("doc_id", F.col("component_id").alias("group_id"))
     return first_of_groups(rows, groups)
 
 
@@ -69,7 +98,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     """Documents that repeat a benchmark passage go."""
     rows = with_row_keys(docs)
     found = decontaminate.contaminated_words(by_row(rows), read_table(spark, root, "benchmark"))
-    return without(rows, found.where("contaminated").select(F.col("doc_id").alias(ROW)))
+    return without(rows, found.where("contaminated"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions import status as st
 from clinicflow.functions.text import contains_pattern, default_if_blank, icontains
-from clinicflow.operators.paging import Page, dashboard_page, page_counters, paginate
+from clinicflow.operators import paging
+from clinicflow.operators.paging import Page, dashboard_page, page_counters
 from clinicflow.plans import sqltext as sq
 from clinicflow.plans.funnel import METRICS_LOOKBACK_DAYS, date_range, in_range
 from clinicflow.sources import requests as rq
@@ -137,7 +138,10 @@ def _confirmation_page(t: Tables, rows: DataFrame, page: Page) -> DataFrame:
         "mar_medico", "mar_local", "mar_esp",
     )
     order = [F.col("mar_data").desc_nulls_last(), F.col("hora").desc_nulls_last(), F.col("mar_codigo").desc()]
-    top = paginate(facts, order, page)
+    if page.offset > paging.DEEP_OFFSET:
+        top = paging.deep_page(facts, order, page, [F.col("mar_data"), F.substring("hora", 1, 2)])
+    else:
+        top = paging.paginate(facts, order, page)
     named = with_names(t, top)
     return named.select(
         F.col("mar_codigo").alias("codigo"),

@@ -71,6 +71,11 @@ def replies(requests: DataFrame) -> DataFrame:
 
 
 def actions(requests: DataFrame, include_reset: bool = False) -> DataFrame:
+    """:func:`logged_actions`, each request once."""
+    return once_per_seq(logged_actions(requests, include_reset))
+
+
+def logged_actions(requests: DataFrame, include_reset: bool = False) -> DataFrame:
     """Patient action (and optionally status reset) requests with their parsed code.
 
     The path fixes the action; an ``acao`` key in the body is ignored.
@@ -83,7 +88,7 @@ def actions(requests: DataFrame, include_reset: bool = False) -> DataFrame:
     action = F.element_at(F.create_map(*[F.lit(x) for kv in routes.items() for x in kv]), F.col("rota"))
     ok = is_json_object(F.col("corpo"))
     code = F.when(ok, integer_text(F.from_json(F.col("corpo"), ACTION_BODY)["codigo"]))
-    return once_per_seq(r.select("seq", "received_at", code.alias("codigo"), action.alias("action")))
+    return r.select("seq", "received_at", code.alias("codigo"), action.alias("action"))
 
 
 def booking_cancellations(requests: DataFrame) -> DataFrame:

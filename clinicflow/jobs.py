@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.plans import (
     appointments, attendance, availability, campaigns, catalog, cleansing, conflicts, contacts, current, funnel, messages, patients,
-    provider, reminders, replies, reports, responses, sinks, snapshot, timeline, transitions,
+    provider, references, reminders, replies, reports, responses, sinks, snapshot, timeline, transitions,
 )
 from clinicflow.session import output_folder
 from clinicflow.sources import requests, snapshots
@@ -185,6 +185,11 @@ def free_slots_horizon(spark: SparkSession, root: str, as_of: dt.date = AS_OF, d
     return availability.free_slots_horizon(load_tables(spark, root), as_of, days, **kw)
 
 
+def earliest_slots(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = availability.HORIZON_DAYS) -> DataFrame:
+    """The earliest free appointment for each insurer and specialty."""
+    return availability.earliest_slots(load_tables(spark, root), as_of, days)
+
+
 def slot_utilisation(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **kw) -> DataFrame:
     """Booked share of the generated slots per doctor and site, over the 30 days up to ``as_of`` by default."""
     return availability.slot_utilisation(load_tables(spark, root), as_of, **kw)
@@ -411,6 +416,11 @@ def close_reminder_runs(spark: SparkSession, root: str, out: str | None = None)
     return provider.close_reminder_runs(load_tables(spark, root), out or output_folder(spark, "reminder-runs", root))
 
 
+def delivery_report(spark: SparkSession, root: str, first: dt.date = campaigns.FIRST_RUN, last: dt.date = campaigns.LAST_RUN) -> DataFrame:
+    """Per reminder run: appointments due, messages sent, failed at each stage or never tried."""
+    return provider.delivery_report(load_tables(spark, root), _runs(spark, first, last))
+
+
 def refresh_contacts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The contact book after the reminder runs."""
     return provider.refresh_contacts(load_tables(spark, root), out or output_folder(spark, "contact-book", root))
@@ -438,6 +448,11 @@ def schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return conflicts.schedule_conflicts(load_tables(spark, root))
 
 
+def broken_references(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that point to no row, for every link between the clinic's tables."""
+    return references.broken_references(load_tables(spark, root))
+
+
 def slot_audit(spark: SparkSession, root: str) -> DataFrame:
     """Slots whose free flag contradicts their bookings."""
     return conflicts.slot_audit(load_tables(spark, root))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.calendar import hhmm, minutes_of_day, weekday_name
 from clinicflow.functions.rates import percent_1dp
 from clinicflow.plans import sqltext as sq
+from clinicflow.plans.catalog import doctors_by_insurer_specialty
 from clinicflow.sources.tables import Tables
 
 DEFAULT_STEP = 15
@@ -132,6 +133,24 @@ def free_slots_horizon(
     ).orderBy("medico_id", "data")
 
 
+def earliest_slots(t: Tables, as_of: dt.date, days: int = HORIZON_DAYS) -> DataFrame:
+    """The earliest free slot for each insurer and specialty, over all doctors who accept and practise them.
+
+    Each doctor's earliest slot is found first, so one row a doctor meets the insurers.
+    Ties go to the lowest doctor, then to the lowest site, null last.
+    """
+    slots = free_slots_horizon(t, as_of, days).select(F.col("medico_id").alias("med_codigo"), "data", F.explode("slots").alias("slot"))
+    place = F.struct("data", F.col("slot.hora").alias("hora"), "med_codigo", F.col("slot.local").isNull().alias("no_site"), F.col("slot.local").alias("local"))
+    first = slots.groupBy("med_codigo").agg(F.min(place).alias("first"))
+    pairs = doctors_by_insurer_specialty(t).select("con_codigo", "esp_codigo", "med_codigo").distinct()
+    found = pairs.join(first, "med_codigo", "left").groupBy("con_codigo", "esp_codigo").agg(
+        F.count("*").alias("medicos"), F.count("first").alias("medicos_livres"), F.min("first").alias("first")
+    )
+    return found.select(
+        "con_codigo", "esp_codigo", "medicos", "medicos_livres", "first.data", "first.hora", "first.med_codigo", F.col("first.local").alias("loc_codigo")
+    )
+
+
 UTILISATION_LOOKBACK_DAYS = 30
 
 
@@ -225,3 +244,16 @@ SELECT medico_id, local, count(*) AS horarios, count(*) FILTER (WHERE booked) AS
        count(*) FILTER (WHERE NOT booked) AS livres, {sq.percent_sql("count(*) FILTER (WHERE booked)", "count(*)")} AS taxa_ocupacao
 FROM k GROUP BY ALL
 """
+
+EARLIEST_SLOTS_SQL = f"""
+WITH s AS (SELECT medico_id, data, unnest(slots) AS slot FROM ({FREE_SLOTS_HORIZON_SQL})),
+p AS (SELECT DISTINCT l.convenio_id AS con_codigo, m.med_espec AS esp_codigo, m.med_codigo
+      FROM servicos_medico_convenio l JOIN medico m ON m.med_codigo = l.medico_id WHERE m.med_espec IS NOT NULL),
+r AS (SELECT p.*, s.data, s.slot.hora AS hora, s.slot.local AS loc_codigo, row_number() OVER (
+        PARTITION BY con_codigo, esp_codigo ORDER BY s.data NULLS LAST, s.slot.hora, p.med_codigo, s.slot.local NULLS LAST) AS place
+      FROM p LEFT JOIN s ON s.medico_id = p.med_codigo),
+n AS (SELECT con_codigo, esp_codigo, count(DISTINCT med_codigo) AS medicos, count(DISTINCT med_codigo) FILTER (data IS NOT NULL) AS medicos_livres
+      FROM r GROUP BY ALL)
+SELECT n.*, r.data, r.hora, CASE WHEN r.data IS NOT NULL THEN r.med_codigo END AS med_codigo, r.loc_codigo
+FROM n JOIN r ON r.place = 1 AND r.esp_codigo = n.esp_codigo AND r.con_codigo IS NOT DISTINCT FROM n.con_codigo
+"""

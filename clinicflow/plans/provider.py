@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions import status as st
-from clinicflow.plans.campaigns import REMINDER, composed_reminders, message_id
+from clinicflow.plans.campaigns import REMINDER, composed_reminders, message_id, reminder_audience
 from clinicflow.plans.contacts import CONTACT_ID_PATHS, merged_fields, strip_first_country_code
 from clinicflow.plans.sinks import publish, staged
 from clinicflow.sources import snapshots
@@ -117,6 +117,31 @@ def close_reminder_runs(t: Tables, folder: str) -> DataFrame:
     return done
 
 
+def delivery_report(t: Tables, runs: DataFrame) -> DataFrame:
+    """Per run of ``runs`` and every other run with messages: what was due and what became of it.
+
+    Audience and messages are counted together, by message: those due that were never
+    tried, and those sent to appointments that weren't due, show up beside the outcomes.
+    """
+    messages = message_outcomes(t).select(*MESSAGE, "outcome")
+    succeeded = F.col("http_status").between(200, 299) & ((F.col("stage") != "contact") | contact_id(F.col("response")).isNotNull())
+    failures = t.receipts.where(F.col("stage").isin("contact", "fields", "send") & ~F.coalesce(succeeded, F.lit(False)))
+    runs = runs.select("run_date").unionByName(t.receipts.where("run_date IS NOT NULL AND mar_codigo IS NOT NULL").select("run_date")).distinct()
+    no, yes, none = F.lit(False), F.lit(True), F.lit(None).cast("string")
+    parts = reminder_audience(t, runs).select(*MESSAGE, yes.alias("due"), none.alias("outcome"), no.alias("failed")).unionByName(
+        messages.select(*MESSAGE, no.alias("due"), "outcome", no.alias("failed"))
+    ).unionByName(failures.select(*MESSAGE, no.alias("due"), none.alias("outcome"), yes.alias("failed")).where("run_date IS NOT NULL AND mar_codigo IS NOT NULL"))
+    each = parts.groupBy(*MESSAGE).agg(F.bool_or("due").alias("due"), F.max("outcome").alias("outcome"), F.bool_or("failed").alias("failed"))
+    outcome, due = F.col("outcome"), F.col("due")
+    counts = {
+        "previstos": due, "enviados": outcome == "sent", "falha_contato": outcome == "contact_failed", "falha_campos": outcome == "fields_failed",
+        "falha_envio": outcome == "send_failed", "nao_tentados": due & outcome.isNull(), "fora_da_lista": ~due & outcome.isNotNull(),
+        "recuperados": (outcome == "sent") & F.col("failed"),
+    }
+    found = each.groupBy("run_date").agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+    return runs.join(found, "run_date", "left").select("run_date", *[F.coalesce(name, F.lit(0)).alias(name) for name in counts])
+
+
 def contact_fields(text: Column) -> Column:
     """The fields of a contact from their JSON text; an empty map when there is none or it cannot be read."""
     empty = F.create_map().cast(FIELDS_TYPE)

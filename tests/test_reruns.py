@@ -109,6 +109,8 @@ def test_deliveries_are_read_from_the_providers_tables(spark, tmp_path):
     assert set(book) == {9, 70, 81, 83} and book[70]["A"] == "1" and book[81]["CODIGO"] == "2"
     marked = {r.mar_codigo: (r.failure, r.status_after) for r in jobs.mark_sent(spark, root, run, run).collect()}
     assert marked == {1: (None, 44), 2: ("fields_failure", 0), 3: ("contact_failure", 0), 4: ("send_failure", 0), 5: ("contact_failure", 0), 6: ("contact_failure", 0)}
+    report = {r.run_date: tuple(r)[1:] for r in jobs.delivery_report(spark, root, run, run + dt.timedelta(days=1)).collect()}
+    assert report == {run: (6, 1, 1, 1, 1, 2, 0, 0), run + dt.timedelta(days=1): (0,) * 8}
     for _ in range(2):  # a rerun replaces the log
         log = by_code(jobs.write_audit_log(spark, root, run, run, str(tmp_path / "log")).collect(), "outcome")
         assert log == {1: ("sent",), 2: ("fields_failure",), 3: ("contact_failure",), 4: ("send_failure",), 5: ("queued",), 6: ("bad_phone",)}

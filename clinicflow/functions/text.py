@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,3 +65,15 @@ def icontains(col: Column, term: str) -> Column:
 def digits(col: Column) -> Column:
     """All decimal digits of the text, in order."""
     return F.regexp_replace(col, "[^0-9]", "")
+
+
+def _bare_lower(char: str) -> str:
+    """A letter in lower case without the marks that Unicode decomposition splits off."""
+    return unicodedata.normalize("NFD", char)[0].lower()
+
+
+
+def without_accents(col: Column) -> Column:
+    """The text in lower case and without accents, for letters of Windows-1252; others stay as they are."""
+    letters = [c for c in (chr(b) if b < 0x80 else bytes([b]).decode("cp1252", "ignore") for b in range(256)) if c.isalpha()]
+    return F.translate(col, "".join(letters), "".join(map(_bare_lower, letters)))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.plans import (
-    appointments, attendance, availability, campaigns, catalog, cleansing, conflicts, contacts, current, funnel, messages, patients,
-    provider, references, reminders, replies, reports, responses, sinks, snapshot, timeline, transitions,
+    appointments, attendance, availability, campaigns, catalog, cleansing, conflicts, contacts, current, free_text, funnel, messages, offers,
+    patient_links, patients, provider, references, reminders, replies, reports, responses, sinks, snapshot, stored_days, timeline,
+    transitions,
 )
 from clinicflow.session import output_folder
 from clinicflow.sources import requests, snapshots
@@ -68,6 +69,11 @@ def dashboard_charts(spark: SparkSession, root: str, as_of: dt.date = AS_OF, **k
     return funnel.dashboard_charts(load_tables(spark, root), as_of, **kw)
 
 
+def daily_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every day's statistics, from totals that are kept and refreshed only for days that changed."""
+    return stored_days.daily_totals(load_tables(spark, root), out or output_folder(spark, "daily-totals", root))
+
+
 # Cleansing -------------------------------------------------------------------
 
 def decode_legacy_text(spark: SparkSession, root: str) -> DataFrame:
@@ -456,3 +462,22 @@ def broken_references(spark: SparkSession, root: str) -> DataFrame:
 def slot_audit(spark: SparkSession, root: str) -> DataFrame:
     """Slots whose free flag contradicts their bookings."""
     return conflicts.slot_audit(load_tables(spark, root))
+
+
+# Patients behind appointments and replies ------------------------------------------------
+
+def link_patients(spark: SparkSession, root: str) -> DataFrame:
+    """The registered patient behind each appointment, by phone and name."""
+    return patient_links.link_patients(load_tables(spark, root))
+
+
+def understand_replies(spark: SparkSession, root: str) -> DataFrame:
+    """What patients mean by replies that are no exact keyword."""
+    return free_text.understand_replies(load_tables(spark, root))
+
+
+def reschedule_offers(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = availability.HORIZON_DAYS) -> DataFrame:
+    """A free time with the same doctor for every coming appointment whose patient asked for another date."""
+    t = load_tables(spark, root)
+    now = transitions.appointments_with_status(t, transitions.action_outcomes(t))
+    return offers.reschedule_offers(t.with_table("marcacao", now), as_of, days)

@@ -43,32 +43,61 @@ def dimension_filters(df: DataFrame, specialty=None, doctor=None, site=None) ->
     return df
 
 
-def _with_validated(rows: DataFrame, evidence: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """(``mar_data``, ``mar_ligou``, ``validated``): all rows, then once more each confirmation with a send behind it.
+def with_validated(rows: DataFrame, evidence: DataFrame, *keep: str) -> DataFrame:
+    """(``mar_data``, ``mar_ligou``, ``validated`` and ``keep``): all rows, then once more each confirmation with a send behind it.
 
     ``evidence`` is any table with ``mar_codigo``, ``mar_data`` and
     ``mar_ligou``; its status-44 rows prove a send. Only confirmations and
     sends are matched by code and date; all other rows are counted in place.
     """
-    sends = in_range(evidence, start, end).where(F.col("mar_ligou") == st.SENT).select("mar_codigo", "mar_data")
+    sends = evidence.where(F.col("mar_ligou") == st.SENT).select("mar_codigo", "mar_data")
     validated = rows.where(F.col("mar_ligou") == st.CONFIRMED).join(sends, ["mar_codigo", "mar_data"], "left_semi")
-    columns = ["mar_data", "mar_ligou"]
+    columns = ["mar_data", "mar_ligou", *keep]
     return rows.select(*columns, F.lit(False).alias("validated")).unionByName(
         validated.select(*columns, F.lit(True).alias("validated"))
     )
 
 
-def _stage_counts() -> dict[str, Column]:
-    """Appointments per funnel stage over the rows of :func:`_with_validated`."""
+def stage_counts() -> list[Column]:
+    """Appointments per funnel stage over the rows of :func:`with_validated`."""
     s, row = F.col("mar_ligou"), ~F.col("validated")
-    return {
-        "total": F.count_if(row),
-        "sent": F.count_if(row & (s == st.SENT)),
-        "confirmed": F.count_if(F.col("validated")),
-        "cancelled": F.count_if(row & (s == st.CANCELLED)),
-        "rescheduled": F.count_if(row & (s == st.RESCHEDULED)),
-        "pending": F.count_if(row & (s.isNull() | s.isin(st.PENDING_CODES))),
-    }
+    return [
+        F.count_if(row).alias("total"),
+        F.count_if(row & (s == st.SENT)).alias("sent"),
+        F.count_if(F.col("validated")).alias("confirmed"),
+        F.count_if(row & (s == st.CANCELLED)).alias("cancelled"),
+        F.count_if(row & (s == st.RESCHEDULED)).alias("rescheduled"),
+        F.count_if(row & (s.isNull() | s.isin(st.PENDING_CODES))).alias("pending"),
+    ]
+
+
+def metrics_row(counts: DataFrame) -> DataFrame:
+    """The dashboard's metrics from one row of stage counts; the confirmation rate is capped at 100."""
+    return counts.select(
+        F.col("total").cast("long").alias("total_agendamentos"),
+        F.col("sent").cast("long").alias("mensagens_enviadas"),
+        F.col("confirmed").cast("long").alias("confirmados"),
+        F.col("cancelled").cast("long").alias("cancelados"),
+        F.col("rescheduled").cast("long").alias("remarcados"),
+        F.col("pending").cast("long").alias("pendentes"),
+        percent_1dp(F.col("sent"), F.col("total")).alias("taxa_envio"),
+        F.least(F.lit(100.0), percent_1dp(F.col("confirmed"), F.col("sent"))).alias("taxa_confirmacao"),
+    )
+
+
+def day_rows(per_day: DataFrame) -> DataFrame:
+    """The dashboard's row of each day from its stage counts, newest first; the confirmation rate is not capped."""
+    d = F.col("mar_data")
+    return per_day.select(
+        iso_date(d).alias("data"),
+        br_date(d).alias("data_formatada"),
+        weekday_name(d, lower=True).alias("dia_semana"),
+        "total",
+        F.col("sent").alias("enviadas"),
+        F.col("confirmed").alias("confirmadas"),
+        F.col("cancelled").alias("canceladas"),
+        percent_1dp(F.col("confirmed"), F.col("sent")).alias("taxa_confirmacao"),
+    ).orderBy(F.col("data").desc())
 
 
 def funnel_metrics(
@@ -92,21 +121,8 @@ def funnel_metrics(
     m = t.marcacao.select("mar_codigo", "mar_data", "mar_ligou", "mar_esp", "mar_medico", "mar_local")
     rows = dimension_filters(in_range(m, start, end), specialty, doctor, site)
     ev = evidence if evidence is not None else t.marcacao
-    n = _stage_counts()
-    agg = _with_validated(rows, ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end).agg(
-        n["total"].alias("total_agendamentos"),
-        n["sent"].alias("mensagens_enviadas"),
-        n["confirmed"].alias("confirmados"),
-        n["cancelled"].alias("cancelados"),
-        n["rescheduled"].alias("remarcados"),
-        n["pending"].alias("pendentes"),
-    )
-    cols = ["total_agendamentos", "mensagens_enviadas", "confirmados", "cancelados", "remarcados", "pendentes"]
-    return agg.select(
-        *[F.col(c).cast("long").alias(c) for c in cols],
-        percent_1dp(F.col("mensagens_enviadas"), F.col("total_agendamentos")).alias("taxa_envio"),
-        F.least(F.lit(100.0), percent_1dp(F.col("confirmados"), F.col("mensagens_enviadas"))).alias("taxa_confirmacao"),
-    )
+    sends = in_range(ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end)
+    return metrics_row(with_validated(rows, sends).agg(*stage_counts()))
 
 
 def effective_total(
@@ -137,21 +153,8 @@ def daily_stats(t: Tables, as_of: dt.date, end: dt.date | None = None, evidence:
     end = end or as_of
     rows = in_range(t.marcacao.select("mar_codigo", "mar_data", "mar_ligou"), start, end)
     ev = evidence if evidence is not None else t.marcacao
-    n = _stage_counts()
-    per_day = _with_validated(rows, ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end).groupBy("mar_data").agg(
-        n["total"].alias("total"), n["sent"].alias("enviadas"), n["confirmed"].alias("confirmadas"), n["cancelled"].alias("canceladas"),
-    )
-    d = F.col("mar_data")
-    return per_day.select(
-        iso_date(d).alias("data"),
-        br_date(d).alias("data_formatada"),
-        weekday_name(d, lower=True).alias("dia_semana"),
-        "total",
-        "enviadas",
-        "confirmadas",
-        "canceladas",
-        percent_1dp(F.col("confirmadas"), F.col("enviadas")).alias("taxa_confirmacao"),
-    ).orderBy(F.col("data").desc())
+    sends = in_range(ev.select("mar_codigo", "mar_data", "mar_ligou"), start, end)
+    return day_rows(with_validated(rows, sends).groupBy("mar_data").agg(*stage_counts()))
 
 
 def status_distribution(t: Tables, as_of: dt.date, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
@@ -312,8 +315,11 @@ SELECT count(*) FILTER (WHERE mar_ligou IS NOT NULL AND mar_ligou NOT IN (2, 3,
 FROM marcacao WHERE {_WEEK}
 """
 
-DAILY_STATS_SQL = f"""
-WITH r AS (SELECT * FROM marcacao WHERE {_WEEK}),
+
+def day_rows_sql(days: str) -> str:
+    """The stage counts of the days that the condition ``days`` selects."""
+    return f"""
+WITH r AS (SELECT * FROM marcacao WHERE {days}),
 ev AS (SELECT DISTINCT mar_codigo, mar_data FROM marcacao WHERE mar_ligou = 44),
 d AS (
   SELECT mar_data, count(*) AS total,
@@ -329,6 +335,9 @@ SELECT strftime(mar_data, '%Y-%m-%d') AS data, strftime(mar_data, '%d/%m/%Y') AS
 FROM d ORDER BY data DESC
 """
 
+
+DAILY_STATS_SQL = day_rows_sql(_WEEK)
+
 STATUS_DISTRIBUTION_SQL = f"""
 SELECT mar_ligou AS codigo, {sq.status_chart_label_sql('mar_ligou')} AS status, count(*) AS quantidade
 FROM marcacao WHERE {_MONTH}

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,22 +27,31 @@ from clinicflow.llm.tokens import encoder, vocabulary_path
 CAPACITY = 4096
 BINS = 128
 END_ID = 1
+SLICE_BYTES = 8 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, shard int, shard_rank long"
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of at most 2048 rows, whose texts have at most ``limit`` bytes beside the first one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begins = np.flatnonzero(np.diff(ends // limit, prepend=-1) | (np.arange(len(ends)) % 2048 == 0)).tolist()
+    return (batch.slice(i, j - i) for i, j in zip(begins, [*begins[1:], len(ends)]))
+
+
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Every text's ids with ``end_id``, cut into pieces of at most ``capacity``.
 
     Columns: ``doc_id, piece, start, length, ids_crc32`` and the piece's rank
     among those of its length that the same task made. A null text counts as empty.
+    About ``slice_bytes`` of text are split into words at a time.
     """
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, made = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
-            for i in range(0, batch.num_rows, 2048):
-                part, rows = batch.slice(i, 2048), []
+            for part in slices(batch, slice_bytes):
+                rows = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder(vocabulary).encode(part.column(1).to_pylist())):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
@@ -177,13 +187,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
     Pieces of a sequence follow each other from offset 0 without gaps. Rows that
-    repeat a ``doc_id`` are packed as documents of their own.
+    repeat a ``doc_id`` are packed as documents of their own. A smaller ``slice_bytes``
+    makes workers need less memory and more time.
     """
-    return pack_pieces(token_pieces(docs, vocabulary_path(tokenizer_dir), capacity), capacity)
+    return pack_pieces(token_pieces(docs, vocabulary_path(tokenizer_dir), capacity, slice_bytes=slice_bytes), capacity)
 
 
 def packed_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -61,6 +62,16 @@ def test_null_ids_do_not_link_unrelated_texts(spark):
     assert got == {(5, 5), (None, 5), (None, None)}
 
 
+def test_slices_hold_every_row_once_and_little_text():
+    texts = [None, b"", b"a" * 90, b"b" * 9, None, b"c" * 500, *[b"d" * 30] * 9, b""] + [b"e"] * 5000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.binary())], ["doc_id", "text"])
+    parts = [p.column(1).to_pylist() for p in packing.slices(batch, 100)]
+    assert [t for p in parts for t in p] == texts
+    assert all(len(b"".join(t or b"" for t in p[1:])) <= 100 for p in parts)
+    assert max(len(p.column(0)) for p in packing.slices(batch, 1 << 30)) == 2048
+    assert not list(packing.slices(batch.slice(0, 0), 100))
+
+
 def test_spanning_links_join_what_is_close():
     rng = np.random.default_rng(0)
     centres = rng.integers(0, 2**64, 5, dtype=np.uint64)

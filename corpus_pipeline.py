@@ -102,8 +102,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The place of every remaining document in the training sequences."""
-    return packing.pack_documents(docs)
+    """The place of every remaining document in the training sequences.
+
+    The workers still hold memory of earlier stages, so they tokenise little text at a time.
+    """
+    return packing.pack_documents(docs, slice_bytes=1 << 20)
 
 
 STAGES = [

@@ -26,15 +26,10 @@ STATE_SCHEMA = (
 OUTCOME_SCHEMA = "seq long, label string, path string, matched long, applied long"
 
 
-def appointments_before(base: Tables, state_root: str, batch_id: int) -> DataFrame:
-    """The appointment table as the batches before ``batch_id`` left it."""
-    return replies.with_reply_state(base.marcacao, state.before(base.spark, state_root, batch_id, STATE_SCHEMA))
-
-
 def apply_batch(base: Tables, batch: DataFrame, batch_id: int, state_root: str, outcomes_path: str) -> None:
     """Apply one micro-batch of raw requests (see the module notes)."""
     labelled = state.without_repeats(replies.labelled_replies(batch), batch, batch_id, outcomes_path, OUTCOME_SCHEMA)
-    outcomes, touched = replies.apply_replies(appointments_before(base, state_root, batch_id), labelled)
+    outcomes, touched = replies.apply_replies(base.marcacao, labelled, earlier=state.before(base.spark, state_root, batch_id, STATE_SCHEMA))
     touched = sinks.staged(touched, state_root)
     state.publish_batch(outcomes, outcomes_path, batch_id)
     state.record(base.spark, state_root, batch_id, touched, STATE_SCHEMA)

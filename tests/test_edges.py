@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from builders import request, write_tables
 from clinicflow.functions.calendar import minutes_of_day
 from clinicflow.plans import contacts, replies
 from clinicflow.sources.requests import integer_text
@@ -55,3 +56,14 @@ def test_fields_go_to_the_resolved_contact_only(spark):
     messages = spark.createDataFrame([("5511", dt.date(2024, 1, 15), "reminder", 1, {"k": "new"})], "platform_id string, run_date date, campaign string, source_id long, fields map<string,string>")
     got = {r.contact_id: r.fields["k"] for r in contacts.update_contact_fields(book, messages).collect()}
     assert got == {"a": "new", "b": "old"}
+
+
+def test_only_appointments_that_replies_look_for_are_moved(spark, tmp_path):
+    # Made-up phone numbers, tokens and reply texts.
+    day = dt.date(2024, 1, 16)
+    rows = [{"mar_codigo": i, "mar_data": day + dt.timedelta(i % 9), "mar_telefone": f"(00) 9{i:04}-{i:04}", "mar_notif_token": f"made-up-{i}"} for i in range(2000)]
+    sent = [request(1, "/webhook/mensagens", {"text": "sim", "token": "made-up-7"}, dt.datetime(2024, 1, 16, 9)),
+            request(2, "/webhook/mensagens", {"text": "nao", "platform_id": "55009" + "0018" * 2}, dt.datetime(2024, 1, 16, 9))]
+    t = write_tables(spark, str(tmp_path), marcacao=rows, requisicoes=sent)
+    found = replies._reached(t.marcacao, replies._acting(replies.labelled_replies(t.requisicoes)))
+    assert {r.mar_codigo for r in found.collect()} == {7, 18}

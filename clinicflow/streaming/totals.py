@@ -1,7 +1,8 @@
 """The dashboard's status totals per appointment day, kept current by a stream.
 
-Spark's keyed state holds one entry for each appointment that a request has named: its
-status and the arrival number of its last request. Every batch records how many
+Spark's keyed state holds the status of each appointment that a request has named and the
+arrival numbers of the requests that decided it, in one entry for ``WIDTH`` neighbouring
+codes: Python is called once for them, not for every appointment. Every batch records how many
 appointments moved from one group of statuses to another on each day. The totals are
 those of the appointment table plus all moves, so they can be read after every batch, and
 reading them costs as much as there are days with moves, not requests.
@@ -9,8 +10,10 @@ reading them costs as much as there are days with moves, not requests.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,24 +31,41 @@ GROUPS = {
     "pendentes": [0, 1, st.WHATSAPP], "confirmados": [st.CONFIRMED], "cancelados": [st.CANCELLED], "remarcados": [st.RESCHEDULED],
     "enviados": [st.SENT],
 }
+WIDTH = 1024
+# Stands for "no such request": before every arrival number.
+NEVER = -(2**63)
 MOVE_SCHEMA = "data date, " + ", ".join(f"{g} long" for g in GROUPS)
 
 
 def follow_requests(key: tuple, parts: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
-    """One appointment's status before and after its new requests, in order of arrival.
+    """The statuses before and after their new requests of ``WIDTH`` appointments with neighbouring codes.
 
-    A request that comes again has a number that the state has passed.
+    A status follows from the last request that set a fixed one and the last
+    confirmation, both by arrival number. So a request that comes again changes nothing.
     """
-    rows = pd.concat(parts).sort_values("seq")
-    before, seen = held.get if held.exists else (int(rows["stored"].iloc[0]), None)
-    now = before
-    for seq, action in zip(rows["seq"].tolist(), rows["action"]):
-        if seen is None or seq > seen:
-            target, seen = ACTION_TARGETS[action], seq
-            now = target if target is not None else now if now in BLOCKING else CONFIRMED
-    held.update((now, seen))
-    if now != before:
-        yield pd.DataFrame({"data": [rows["data"].iloc[0]], "before": [before], "after": [now]})
+    if held.exists:
+        fixed, since, confirmed = np.frombuffer(zlib.decompress(held.get[0]), np.int64).reshape(3, WIDTH).copy()
+    else:
+        fixed, since, confirmed = np.array([[0], [NEVER], [NEVER]]).repeat(WIDTH, axis=1)
+
+    def statuses() -> np.ndarray:
+        return np.where((confirmed > since) & ~np.isin(fixed, BLOCKING), CONFIRMED, fixed)
+
+    before, days = statuses(), np.empty(WIDTH, object)
+    for rows in parts:
+        rows = rows.sort_values("seq")
+        at, seq, target = rows["codigo"].to_numpy() % WIDTH, rows["seq"].to_numpy(), rows["target"].to_numpy()
+        days[at] = rows["data"].to_numpy()
+        new = (since[at] == NEVER) & (confirmed[at] == NEVER)
+        fixed[at[new]] = before[at[new]] = rows["stored"].to_numpy()[new]
+        confirms = target == 0
+        np.maximum.at(confirmed, at[confirms], seq[confirms])
+        later = ~confirms & (seq > since[at])  # of several for one appointment, the last stays
+        since[at[later]], fixed[at[later]] = seq[later], target[later]
+    held.update((zlib.compress(np.stack([fixed, since, confirmed]).tobytes(), 1),))
+    after = statuses()
+    if len(moved := np.flatnonzero(before != after)):
+        yield pd.DataFrame({"data": days[moved], "before": before[moved], "after": after[moved]})
 
 
 def _in_group(status: Column, codes: list[int]) -> Column:
@@ -63,8 +83,13 @@ def start(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     requests = rq.logged_actions(reader.parquet(source_dir), include_reset=True).where("codigo != 0")
-    changed = requests.join(appointments, "codigo").groupBy("codigo").applyInPandasWithState(
-        follow_requests, "data date, before int, after int", "status int, seq long", "update", GroupStateTimeout.NoTimeout
+    fixed = F.create_map(*[F.lit(x) for action, status in ACTION_TARGETS.items() if status is not None for x in (action, status)])
+    named = requests.join(appointments, "codigo").select(
+        F.shiftright("codigo", WIDTH.bit_length() - 1).alias("block"), "codigo", "seq", F.coalesce(F.try_element_at(fixed, "action"), F.lit(0)).alias("target"),
+        "data", "stored",
+    )
+    changed = named.groupBy("block").applyInPandasWithState(
+        follow_requests, "data date, before int, after int", "statuses binary", "update", GroupStateTimeout.NoTimeout
     )
 
     def record(batch: DataFrame, batch_id: int) -> None:

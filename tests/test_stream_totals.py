@@ -33,3 +33,16 @@ def test_totals_after_each_restart_equal_the_batch_replay(spark, tmp_path):
                 day[group] += (r.mar_ligou or 0) in codes
         got = {r.data: {c: r[c] for c in ("total", *totals.GROUPS)} for r in totals.daily_totals(spark, root, str(tmp_path / "moves")).collect()}
         assert got == {k: dict(v) for k, v in expected.items()}
+
+
+def test_state_is_kept_for_blocks_of_appointments(spark, tmp_path):
+    root, source, state = (str(tmp_path / x) for x in ("clinic", "requests", "state"))
+    codes = range(1_000_000, 1_005_000)
+    appointments = [{"mar_codigo": i, "mar_data": dt.date(2024, 1, 16), "mar_ligou": 44} for i in codes]
+    t = write_tables(spark, root, marcacao=appointments, requisicoes=[request(i, ROUTES[1], {"codigo": i}) for i in codes])
+    t.raw("requisicoes").write.parquet(f"{source}/part=0")
+    query = totals.start(spark, root, f"{source}/*", str(tmp_path / "moves"), state, files_per_batch=None)
+    query.awaitTermination()
+    entries = max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"])
+    assert entries <= len(codes) // totals.WIDTH + 2
+    assert [(r.total, r.cancelados) for r in totals.daily_totals(spark, root, str(tmp_path / "moves")).collect()] == [(5000, 5000)]

@@ -28,6 +28,7 @@ CAPACITY = 4096
 BINS = 128
 END_ID = 1
 SLICE_BYTES = 8 << 20
+MAX_WORDS = 300_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, shard int, shard_rank long"
 
 
@@ -38,12 +39,15 @@ def slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, j - i) for i, j in zip(begins, [*begins[1:], len(ends)]))
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID, slice_bytes: int = SLICE_BYTES, max_words: int = MAX_WORDS
+) -> DataFrame:
     """Every text's ids with ``end_id``, cut into pieces of at most ``capacity``.
 
     Columns: ``doc_id, piece, start, length, ids_crc32`` and the piece's rank
     among those of its length that the same task made. A null text counts as empty.
-    About ``slice_bytes`` of text are split into words at a time.
+    About ``slice_bytes`` of text are split into words at a time, and the ids of
+    about ``max_words`` words are kept for later texts.
     """
     end = end_id.to_bytes(4, "little")
 
@@ -52,7 +56,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 rows = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder(vocabulary).encode(part.column(1).to_pylist())):
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder(vocabulary, max_words).encode(part.column(1).to_pylist())):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         cut = ids[at : at + 4 * capacity]
@@ -187,14 +191,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY, slice_bytes: int = SLICE_BYTES, max_words: int = MAX_WORDS) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
     Pieces of a sequence follow each other from offset 0 without gaps. Rows that
     repeat a ``doc_id`` are packed as documents of their own. A smaller ``slice_bytes``
-    makes workers need less memory and more time.
+    or ``max_words`` makes workers need less memory and more time.
     """
-    return pack_pieces(token_pieces(docs, vocabulary_path(tokenizer_dir), capacity, slice_bytes=slice_bytes), capacity)
+    return pack_pieces(token_pieces(docs, vocabulary_path(tokenizer_dir), capacity, slice_bytes=slice_bytes, max_words=max_words), capacity)
 
 
 def packed_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -76,8 +76,8 @@ class WordEncoder(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+@lru_cache(maxsize=1)
+def encoder(path: str, max_words: int = 300_000) -> WordEncoder:
     """One encoder per worker process, which keeps its words from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(path)
+    return WordEncoder(path, max_words)

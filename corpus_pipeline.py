@@ -104,9 +104,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The place of every remaining document in the training sequences.
 
-    The workers still hold memory of earlier stages, so they tokenise little text at a time.
+    The workers still hold memory of earlier stages, so they tokenise little text at a time
+    and keep the ids of few words.
     """
-    return packing.pack_documents(docs, slice_bytes=1 << 20)
+    return packing.pack_documents(docs, slice_bytes=1 << 20, max_words=75_000)
 
 
 STAGES = [

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from clinicflow.llm import chat, decontaminate, exact_dedup, language, packing, pii, quality, repeats, simhash, token_files
 from clinicflow.llm.shared import work_folder
-from clinicflow.llm.tokens import vocabulary_path
+from clinicflow.llm.tokens import WordEncoder, encoder, vocabulary_path
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
@@ -255,3 +255,11 @@ def test_quality_ignores_clashing_columns_and_empty_tables(spark, documents):
     labels = spark.createDataFrame([(4, 1), (13, 0), (None, 1), (16, None)], "doc_id long, quality int")
     for docs, known in ((clashing, labels), (clashing.where("false"), labels), (clashing, labels.where("false"))):
         assert quality.score_quality(docs, quality.fit_quality(docs, known)).count() == docs.count()
+
+
+def test_encoder_that_keeps_few_words_gives_the_same_ids():
+    path = vocabulary_path()
+    parts = [[f"Word{i} number {i}, again word{i % 7}.".encode() for i in range(at, at + 20)] for at in range(0, 200, 20)]
+    many, few = WordEncoder(path), encoder(path, 30)
+    assert [few.encode(p) for p in parts] == [many.encode(p) for p in parts]
+    assert len(few) + len(few.older) < len(many) / 2

@@ -1,6 +1,7 @@
 """Each operator against a plain version of it on small made-up documents."""
 
 import re
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -263,3 +264,28 @@ def test_encoder_that_keeps_few_words_gives_the_same_ids():
     many, few = WordEncoder(path), encoder(path, 30)
     assert [few.encode(p) for p in parts] == [many.encode(p) for p in parts]
     assert len(few) + len(few.older) < len(many) / 2
+
+
+def test_encoder_equals_the_tokenizer_on_odd_words():
+    letters = [chr(c) for c in range(0x250)]
+    texts = [t for c in letters for t in (c, f"a{c}b", f"Ab{c},.", f"{c}'s é! <|endoftext|>{c}")] + ["", " \t", "İI ǅ, 中文。 3.5km's x y"]
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert WordEncoder(vocabulary_path()).encode([t.encode() for t in texts]) == expected
+
+
+def test_encoder_handles_words_in_bulk():
+    # Made-up words, all of them new: the number of calls must not grow with each word.
+    text = " ".join("".join(chr(97 + i // 26**k % 26) for k in range(4)) + "," * (i % 2) for i in range(20_000)).encode()
+    words, calls = WordEncoder(vocabulary_path()), 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        words.encode([text])
+    finally:
+        sys.setprofile(None)
+    assert calls < 5_000

reschedule_offers: parse the request log once per status replay

Symptom: the log's JSON bodies were parsed three times, and requests and appointments were shuffled again for each use; the cost of each grows with the log.
Evidence: the plan had three scans of the log that differed only in a null filter and a distinct, so Spark could not reuse their shuffles; these scans were the slowest stages.
Fix: the replay and the lookup of stored statuses now read the requests under the same filters, so one parse and one shuffle serve all three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 459 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.71 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 361 -> 256 MB; at 6 GB of input CPU 2336 -> 1094 s, shuffle 4.98 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 4.27 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 1242 -> 654 MB; with hot keys, at 1 GB of input CPU 654 -> 453 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.71 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 361 -> 256 MB.

@@ -30,7 +30,7 @@ OUTCOME_COLUMNS = ["seq", "codigo", "action", "outcome", "status_before", "statu
 def known_statuses(t: Tables, codes: DataFrame) -> DataFrame:
     """(code, status) of the appointments among ``codes`` (column ``code``)."""
     return t.marcacao.select(F.col("mar_codigo").alias("code"), F.col("mar_ligou").alias("status")).join(
-        codes.select("code").distinct(), "code", "left_semi"
+        codes.select("code"), "code", "left_semi"
     )
 
 
@@ -39,8 +39,7 @@ def screen_requests(t: Tables, reqs: DataFrame) -> DataFrame:
 
     missing_code: code absent, empty, non-numeric or 0; unknown_code: no such appointment.
     """
-    codes = reqs.where(F.col("codigo").isNotNull() & (F.col("codigo") != 0)).select(F.col("codigo").alias("code"))
-    known = known_statuses(t, codes).select(
+    known = known_statuses(t, reqs.select(F.col("codigo").alias("code"))).select(
         F.col("code").alias("codigo"), F.col("status").alias("stored_status"), F.lit(True).alias("_known")
     )
     return reqs.join(known, "codigo", "left").withColumn(

@@ -39,6 +39,19 @@ def test_filters_and_pruning_reach_the_scan(spark):
 
 
 
+def executed_scans(df, column: str) -> list[str]:
+    """The scans that read ``column`` as they ran, without those whose shuffle was taken over from another."""
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    return [line for line in final.splitlines() if "FileScan" in line and column in line.split("ReadSchema")[1]]
+
+
+def test_status_replay_parses_the_request_log_once(spark):
+    root = data_root("sf0.001")
+    assert len(executed_scans(jobs.confirmations_after_send(spark, root), "corpo")) == 1
+    assert len(executed_scans(jobs.reschedule_offers(spark, root), "corpo")) == 1
+
+
 def test_visit_reports_read_only_their_columns(spark):
     p = plan(jobs.no_show_rates(spark, data_root("sf0.001")))
     scan = [line for line in p.splitlines() if "mov.parquet" in line and "ReadSchema" in line]

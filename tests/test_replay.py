@@ -53,6 +53,19 @@ def test_actions_equal_fold_random(spark, tmp_path_factory, start, events, width
     assert got == want
 
 
+def test_actions_without_code_or_number(spark, tmp_path):
+    """Code 0 is no appointment even if a row has it, and a request without a number has no place in the order."""
+    reqs = [request(1, ROUTES["confirmar"], {"codigo": 0}), request(2, ROUTES["confirmar"], {}), request(3, ROUTES["cancelar"], {"codigo": 1}),
+            request(3, ROUTES["cancelar"], {"codigo": 1}), request(4, ROUTES["cancelar"], {"codigo": 9}),
+            {**request(5, ROUTES["cancelar"], {"codigo": 2}), "seq": None}]
+    t = write_tables(spark, str(tmp_path), marcacao=[{"mar_codigo": c, "mar_ligou": None} for c in range(3)], requisicoes=reqs)
+    got = [tuple(r) for r in transitions.apply_patient_actions(t).orderBy("seq").collect()]
+    assert got == [
+        (1, 0, "confirmar", "missing_code", None, None), (2, None, "confirmar", "missing_code", None, None),
+        (3, 1, "cancelar", "applied", None, 42), (4, 9, "cancelar", "unknown_code", None, None),
+    ]
+
+
 def test_replies_equal_fold_on_tables(spark):
     root = data_root("sf0.01")
     req = pq.read_table(f"{root}/requisicoes.parquet").to_pandas()

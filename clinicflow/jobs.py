reschedule_offers: replay only the requests for coming appointments

Symptom: statuses were replayed and shuffled for every appointment, though past ones get no offer; this work grew with the clinic's whole history.
Evidence: the date filter reached only the last join of the plan; the scan behind the replay shuffled the appointments of all days.
Fix: the replay starts from the appointments of the first day on, so the date filter reaches that scan and the joins after it carry fewer rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 459 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.71 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 361 -> 256 MB; at 6 GB of input CPU 2336 -> 1094 s, shuffle 4.98 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 4.27 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 1242 -> 654 MB; with hot keys, at 1 GB of input CPU 654 -> 453 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.71 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 361 -> 256 MB.

@@ -479,5 +479,7 @@ def understand_replies(spark: SparkSession, root: str) -> DataFrame:
 def reschedule_offers(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = availability.HORIZON_DAYS) -> DataFrame:
     """A free time with the same doctor for every coming appointment whose patient asked for another date."""
     t = load_tables(spark, root)
-    now = transitions.appointments_with_status(t, transitions.action_outcomes(t))
-    return offers.reschedule_offers(t.with_table("marcacao", now), as_of, days)
+    # Past appointments get no offer and take no free time, so only the requests for coming ones are replayed.
+    coming = t.with_table("marcacao", t.marcacao.where(F.col("mar_data") >= F.lit(as_of)))
+    now = transitions.appointments_with_status(coming, transitions.action_outcomes(coming))
+    return offers.reschedule_offers(coming.with_table("marcacao", now), as_of, days)

@@ -52,6 +52,11 @@ def test_status_replay_parses_the_request_log_once(spark):
     assert len(executed_scans(jobs.reschedule_offers(spark, root), "corpo")) == 1
 
 
+def test_offers_replay_only_coming_appointments(spark):
+    coming = executed_scans(jobs.reschedule_offers(spark, data_root("sf0.001")), "mar_codigo")
+    assert coming and all("GreaterThanOrEqual(mar_data,2024-01-19)" in line for line in coming)
+
+
 def test_visit_reports_read_only_their_columns(spark):
     p = plan(jobs.no_show_rates(spark, data_root("sf0.001")))
     scan = [line for line in p.splitlines() if "mov.parquet" in line and "ReadSchema" in line]

confirmations_after_send: replay only the requests for reminded appointments

Symptom: the requests for every appointment were replayed, though only those whose reminder was sent are counted; shuffles grew with all appointments and requests.
Evidence: the status filter reached only the last join of the plan; the scan behind the replay shuffled appointments in any status.
Fix: the replay starts from the appointments with status "sent", so the filter reaches that scan and the joins and windows after it carry fewer rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 654 -> 339 s, shuffle 0.74 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.43 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 361 -> 276 MB; at 6 GB of input CPU 2133 -> 970 s, shuffle 4.44 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.60 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 1242 -> 721 MB; with hot keys, at 1 GB of input CPU 585 -> 354 s, shuffle 0.74 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.43 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 361 -> 276 MB.

@@ -15,12 +15,16 @@ from clinicflow.sources.tables import Tables
 
 
 def confirmations_after_send(t: Tables) -> DataFrame:
-    """Reminded appointments and those confirmed while their status was still "sent", per day and doctor."""
-    confirmed = action_outcomes(t).where(
+    """Reminded appointments and those confirmed while their status was still "sent", per day and doctor.
+
+    Only the requests for reminded appointments are replayed; no other request bears on them.
+    """
+    sent = t.marcacao.where(F.col("mar_ligou") == st.SENT)
+    confirmed = action_outcomes(t.with_table("marcacao", sent)).where(
         (F.col("action") == "confirmar") & (F.col("outcome") == "applied") & (F.col("status_before") == st.SENT)
     ).select(F.col("codigo").alias("mar_codigo")).distinct().withColumn("confirmed", F.lit(True))
-    sent = t.marcacao.where(F.col("mar_ligou") == st.SENT).select("mar_codigo", "mar_data", "mar_medico")
-    per_day = sent.join(confirmed, "mar_codigo", "left").groupBy(F.col("mar_data").alias("data"), "mar_medico").agg(
+    dated = sent.select("mar_codigo", "mar_data", "mar_medico")
+    per_day = dated.join(confirmed, "mar_codigo", "left").groupBy(F.col("mar_data").alias("data"), "mar_medico").agg(
         F.count(F.lit(1)).alias("enviadas"), F.count_if(F.col("confirmed")).alias("confirmadas")
     )
     doctors = t.medico.select(F.col("med_codigo").alias("mar_medico"), F.trim("med_nome").alias("medico"))

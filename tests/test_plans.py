@@ -57,6 +57,11 @@ def test_offers_replay_only_coming_appointments(spark):
     assert coming and all("GreaterThanOrEqual(mar_data,2024-01-19)" in line for line in coming)
 
 
+def test_confirmations_replay_only_reminded_appointments(spark):
+    sent = executed_scans(jobs.confirmations_after_send(spark, data_root("sf0.001")), "mar_codigo")
+    assert sent and all("EqualTo(mar_ligou,44)" in line for line in sent)
+
+
 def test_visit_reports_read_only_their_columns(spark):
     p = plan(jobs.no_show_rates(spark, data_root("sf0.001")))
     scan = [line for line in p.splitlines() if "mov.parquet" in line and "ReadSchema" in line]
